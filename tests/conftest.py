@@ -43,6 +43,11 @@ def mid_folder():
     return os.path.join(data_root(), "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def odd_folder():
+    return os.path.join(data_root(), "odd")
+
+
 @pytest.fixture()
 def scratch(tmp_path):
     return str(tmp_path)

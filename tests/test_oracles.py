@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import pytest
 
-from flightops.plans import flights, flights_sql, history, history_sql, reports, reports_sql, uploads, uploads_sql
+from flightops.plans import (flights, flights_sql, forecasts, forecasts_sql, history, history_sql, reports, reports_sql,
+                             uploads, uploads_sql)
 
 from .oracle import assert_matches
 
@@ -32,8 +33,15 @@ CASES = [
     (flights.align_scoring_features, flights_sql.ALIGN_SCORING_FEATURES_SQL),
 ]
 CASES += [(getattr(history, name), sql) for name, sql in history_sql.REFERENCE.items()]
+CASES += [(getattr(forecasts, name), sql) for name, sql in forecasts_sql.REFERENCE.items()]
 
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 def test_matches_reference(spark, mid_folder, job, sql):
     assert_matches(job(spark, mid_folder), mid_folder, sql)
+
+
+@pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
+def test_matches_reference_on_odd_rows(spark, odd_folder, job, sql):
+    """The small table copy with nulls, repeated rows and repeated keys."""
+    assert_matches(job(spark, odd_folder), odd_folder, sql)
