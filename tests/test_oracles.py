@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from flightops.plans import (flights, flights_sql, forecasts, forecasts_sql, history, history_sql, reports, reports_sql,
-                             uploads, uploads_sql)
+                             streams, streams_sql, uploads, uploads_sql)
 
 from .oracle import assert_matches
 
@@ -34,6 +34,7 @@ CASES = [
 ]
 CASES += [(getattr(history, name), sql) for name, sql in history_sql.REFERENCE.items()]
 CASES += [(getattr(forecasts, name), sql) for name, sql in forecasts_sql.REFERENCE.items()]
+CASES += [(getattr(streams, name), sql) for name, sql in streams_sql.REFERENCE.items()]
 
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
