@@ -142,7 +142,8 @@ MATRIX_FEATURES = ["weather_delay", "nas_delay", "security_delay", "carrier_dela
 ROLLING = ["rolling_mean_7", "rolling_mean_30", "rolling_std_7"]
 
 
-def feature_matrix(history: DataFrame, feats: DataFrame, rolling_means: DataFrame | None = None) -> DataFrame:
+def feature_matrix(history: DataFrame, feats: DataFrame, rolling_means: DataFrame | None = None,
+                   extra: tuple[str, ...] = ()) -> DataFrame:
     """The 25 series features in order, nulls filled: rolling by the series mean (else 0), others by 0.
 
     ``rolling_means`` (per series) defaults to means over ``feats`` itself.
@@ -163,7 +164,7 @@ def feature_matrix(history: DataFrame, feats: DataFrame, rolling_means: DataFram
         else:
             x = F.coalesce(x, F.lit(0.0))
         cols.append(x.alias(c))
-    return f.select("row_id", *KEYS, *cols, F.col("y").cast("double").alias("y"))
+    return f.select("row_id", *KEYS, *extra, *cols, F.col("y").cast("double").alias("y"))
 
 
 def series_feature_matrix(spark: SparkSession, folder: str) -> DataFrame:
