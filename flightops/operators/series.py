@@ -29,6 +29,8 @@ SERIES_KEYS = ["airline", "route"]
 LAGS = (1, 2, 3, 7, 14)
 DIFFS = (1, 7)
 HALO = 30
+# Horizons shorter than this always forecast recursively.
+SEASONAL_MIN_HORIZON = 15
 DEFAULT_BLOCK_ROWS = 1_000_000
 
 
@@ -141,7 +143,8 @@ def history_days(rows: DataFrame, keys: list[str] = SERIES_KEYS) -> DataFrame:
 
 def choose_method(days: DataFrame, n_days: int = 7, min_days: int = 30) -> DataFrame:
     """'recursive' when the horizon is under 15 days or history under ``min_days``, else 'seasonal'."""
-    method = F.when((F.lit(n_days) < 15) | (F.col("days") < min_days), "recursive").otherwise("seasonal")
+    method = F.when((F.lit(n_days) < SEASONAL_MIN_HORIZON) | (F.col("days") < min_days), "recursive").otherwise(
+        "seasonal")
     return days.withColumn("method", method)
 
 
