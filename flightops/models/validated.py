@@ -1,0 +1,86 @@
+"""Boosted-tree delay models with a holdout and patience-based early stopping.
+
+MLlib's own validation stopping ends at the first round without improvement. Here the
+holdout error of every round comes from ``evaluateEachIteration`` (one distributed pass
+over the holdout per call, all rounds at once), and the patience rule is applied to that
+short list of numbers on the driver. Trees are fitted in growing chunks of rounds until
+the rule fires or the round limit is reached; fitting is seeded per round, so a refit
+with fewer rounds reproduces the first trees exactly, and that refit is the kept model.
+"""
+
+from __future__ import annotations
+
+import math
+from dataclasses import dataclass
+
+from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from .cause import BoostSettings
+
+# Reference settings of the validated models (row and column sampling 0.8).
+VALIDATED_SETTINGS = BoostSettings(trees=1200, depth=12, learning_rate=0.05, subsample=0.8,
+                                   feature_fraction="0.8", seed=42)
+PATIENCE = 25
+FIRST_CHUNK = 100
+
+
+@dataclass
+class StoppedFit:
+    model: GBTRegressionModel
+    rounds_run: int
+    best_round: int
+
+
+def stopping_point(errors: list[float], patience: int = PATIENCE) -> tuple[int, int, bool]:
+    """(rounds run, best round, stopped): stop once ``patience`` rounds pass without a new lowest error."""
+    best, best_round = math.inf, 0
+    for m, e in enumerate(errors, 1):
+        if e < best:
+            best, best_round = e, m
+        elif m - best_round >= patience:
+            return m, best_round, True
+    return len(errors), best_round, False
+
+
+def regressor(label: str, rounds: int, settings: BoostSettings, bins: int) -> GBTRegressor:
+    return GBTRegressor(featuresCol="features", labelCol=label, predictionCol="prediction", maxIter=rounds,
+                        maxDepth=settings.depth, stepSize=settings.learning_rate,
+                        subsamplingRate=settings.subsample, featureSubsetStrategy=settings.feature_fraction,
+                        maxBins=bins, lossType="squared", minInstancesPerNode=settings.min_rows_per_leaf,
+                        seed=settings.seed, cacheNodeIds=True, checkpointInterval=10)
+
+
+def fit_with_stopping(train: DataFrame, holdout: DataFrame, label: str, settings: BoostSettings = VALIDATED_SETTINGS,
+                      bins: int = 32, patience: int = PATIENCE, first_chunk: int = FIRST_CHUNK) -> StoppedFit:
+    """Fit until ``patience`` rounds bring no holdout improvement (at most ``settings.trees`` rounds).
+
+    If fitting with stopping fails, the model is refit for all rounds without it.
+    """
+    limit = settings.trees
+    try:
+        rounds = min(first_chunk, limit)
+        while True:
+            model = regressor(label, rounds, settings, bins).fit(train)
+            errors = list(model.evaluateEachIteration(holdout, "squared"))
+            run, best, stopped = stopping_point(errors, patience)
+            if stopped or rounds >= limit:
+                break
+            rounds = min(limit, rounds * 2)
+        kept = model if best == rounds else regressor(label, best, settings, bins).fit(train)
+        return StoppedFit(kept, run, best)
+    except Exception:
+        model = regressor(label, limit, settings, bins).fit(train)
+        return StoppedFit(model, limit, limit)
+
+
+def holdout_rmse(model: GBTRegressionModel, holdout: DataFrame, label: str) -> float:
+    scored = model.transform(holdout)
+    return float(scored.agg(F.sqrt(F.avg(F.pow(F.col("prediction") - F.col(label), 2)))).first()[0])
+
+
+def baseline_rmse(train: DataFrame, holdout: DataFrame, label: str) -> float:
+    """RMSE on the holdout of always predicting the train mean."""
+    mean = train.agg(F.avg(label)).first()[0]
+    return float(holdout.agg(F.sqrt(F.avg(F.pow(F.lit(mean) - F.col(label), 2)))).first()[0])

@@ -1,0 +1,88 @@
+"""TreeSHAP against brute-force Shapley values, and the early-stopping rule."""
+
+from __future__ import annotations
+
+import itertools
+import math
+
+import numpy as np
+from pyspark.ml.linalg import Vectors
+from pyspark.ml.regression import GBTRegressor
+
+from flightops.models import explain, validated
+
+
+def _conditional(tree, x, known, node=0):
+    """E[tree | features in ``known`` fixed to x], other features averaged by training cover."""
+    if tree.left[node] < 0:
+        return tree.value[node]
+    f = tree.feature[node]
+    lo, hi = tree.left[node], tree.right[node]
+    if f in known:
+        cats = tree.categories[node]
+        left = np.isin(x[f], cats) if cats is not None else x[f] <= tree.threshold[node]
+        return _conditional(tree, x, known, lo if left else hi)
+    c = tree.cover[node]
+    return (tree.cover[lo] * _conditional(tree, x, known, lo) + tree.cover[hi] * _conditional(tree, x, known, hi)) / c
+
+
+def _brute_force(trees, x):
+    m = len(x)
+    phi = np.zeros(m)
+    for i in range(m):
+        others = [j for j in range(m) if j != i]
+        for size in range(m):
+            for subset in itertools.combinations(others, size):
+                weight = math.factorial(size) * math.factorial(m - size - 1) / math.factorial(m)
+                with_i = sum(t.weight * _conditional(t, x, set(subset) | {i}) for t in trees)
+                without = sum(t.weight * _conditional(t, x, set(subset)) for t in trees)
+                phi[i] += weight * (with_i - without)
+    return phi
+
+
+def test_tree_shap_matches_brute_force(spark, tmp_path):
+    rng = np.random.default_rng(7)
+    # Made-up rows: four features, the target depends on three of them and an interaction.
+    rows = []
+    for _ in range(400):
+        a, b, c, d = rng.integers(0, 5), rng.normal(), rng.normal(), rng.normal()
+        y = 3.0 * (a >= 2) + 2.0 * b * (c > 0) + rng.normal() * 0.1
+        rows.append((Vectors.dense([float(a), b, c, d]), float(y)))
+    df = spark.createDataFrame(rows, ["features", "label"])
+    model = GBTRegressor(maxIter=5, maxDepth=3, seed=1).fit(df)
+    trees = explain.read_trees(spark, model, str(tmp_path / "trees"))
+    assert len(trees) == 5
+    x = np.array([list(r[0]) for r in rows[:12]])
+    phi = explain.ensemble_contributions(trees, x)
+    base = explain.base_value(trees)
+    preds = np.array([model.predict(Vectors.dense(v)) for v in x])
+    for k in range(len(x)):
+        assert np.allclose(phi[k], _brute_force(trees, x[k]), atol=1e-9)
+        assert math.isclose(base + phi[k].sum(), preds[k], rel_tol=1e-9, abs_tol=1e-9)
+    assert np.allclose(explain.predict(trees, x), preds, atol=1e-9)
+
+
+def test_tree_shap_with_categorical_splits(spark, tmp_path):
+    from pyspark.ml.feature import StringIndexer, VectorAssembler
+    rng = np.random.default_rng(3)
+    # Made-up rows: a six-level category and one number.
+    levels = ["a", "b", "c", "d", "e", "f"]
+    rows = [(levels[int(rng.integers(0, 6))], float(rng.normal())) for _ in range(300)]
+    df = spark.createDataFrame(rows, "cat string, num double")
+    df = df.withColumn("label", (df.cat.isin("b", "e").cast("double") * 4.0) + df.num)
+    idx = StringIndexer(inputCol="cat", outputCol="cat_i").fit(df)
+    feats = VectorAssembler(inputCols=["cat_i", "num"], outputCol="features").transform(idx.transform(df))
+    model = GBTRegressor(maxIter=4, maxDepth=3, seed=2).fit(feats)
+    trees = explain.read_trees(spark, model, str(tmp_path / "trees"))
+    assert any(c is not None for t in trees for c in t.categories)
+    x = np.array([list(r.features) for r in feats.select("features").limit(10).collect()])
+    phi = explain.ensemble_contributions(trees, x)
+    for k in range(len(x)):
+        assert np.allclose(phi[k], _brute_force(trees, x[k]), atol=1e-9)
+
+
+def test_stopping_point_waits_for_patience():
+    errors = [10, 9, 8, 7] + [7.5] * 30
+    assert validated.stopping_point(errors, 25) == (29, 4, True)
+    assert validated.stopping_point([5, 4, 3], 25) == (3, 3, False)
+    assert validated.stopping_point([1.0] * 40, 25) == (26, 1, True)
