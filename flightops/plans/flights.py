@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import features, flights
-from ..session import output_folder
+from ..session import run_folder
 from ..sources.ontime import FLIGHT_COLUMNS, clean_ontime, split_ontime
 from ..sources.sinks import write_parquet
 from ..sources.tables import read_table
@@ -24,7 +24,7 @@ def ingest_ontime_records(spark: SparkSession, folder: str, out: str | None = No
     with its reasons, both replaced on rerun, and returns the table as read back.
     """
     accepted, rejected = split_ontime(read_table(spark, folder, "flight_legs"))
-    out = out or output_folder(spark, "ontime")
+    out = out or run_folder(spark, "ontime")
     parts = {"fl_year": F.year("fl_date"), "fl_month": F.month("fl_date")}
     write_parquet(accepted.withColumns(parts), f"{out}/flights", ["fl_year", "fl_month"])
     write_parquet(rejected, f"{out}/quarantine")

@@ -10,7 +10,7 @@ from ..models.recursive import forecast_linear, seed_values
 from ..operators import history_stats as hs
 from ..operators import series as sr
 from ..operators.joins import broadcast_if_small, join_null_safe
-from ..session import output_folder
+from ..session import run_folder
 from ..sources.history import clean_history, series_rows
 from ..sources.tables import read_table
 
@@ -39,7 +39,7 @@ def ingest_route_history(spark: SparkSession, folder: str, out: str | None = Non
     over several files instead of one.
     """
     history = load_history(spark, folder)
-    path = out or output_folder(spark, "route_history")
+    path = out or run_folder(spark, "route_history")
     clustered = history.repartitionByRange(F.col("airline").asc_nulls_last(), F.col("route").asc_nulls_last(),
                                            F.col("fl_date").asc_nulls_last())
     clustered.sortWithinPartitions("airline", "route", "fl_date", "row_id").write.mode("overwrite").parquet(path)

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import os
 import tempfile
+import time
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -56,6 +58,16 @@ def output_folder(spark: SparkSession, *parts: str) -> str:
     return "/".join([root.rstrip("/"), *parts])
 
 
+def run_folder(spark: SparkSession, name: str) -> str:
+    """A fresh result folder for one call of a job: ``<output>/<name>/<time>-<random>``.
+
+    A job that writes its result and returns it read back must not overwrite the files
+    an earlier call's result still reads, so every call gets its own folder.
+    """
+    stamp = time.strftime("%Y%m%dT%H%M%S", time.gmtime())
+    return output_folder(spark, name, f"{stamp}-{uuid.uuid4().hex[:8]}")
+
+
 def default_partitions(spark: SparkSession) -> int:
     """Shuffle width used when an operator must choose one itself."""
     return max(1, int(spark.conf.get("spark.sql.shuffle.partitions", "200")))
