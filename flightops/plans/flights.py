@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ..operators import features, flights
 from ..session import run_folder
-from ..sources.ontime import FLIGHT_COLUMNS, clean_ontime, split_ontime
+from ..sources.ontime import FLIGHT_COLUMNS, clean_ontime, cleaned_ontime
 from ..sources.sinks import write_parquet
 from ..sources.tables import read_table
 
@@ -20,15 +20,17 @@ def load_flights(spark: SparkSession, folder: str) -> DataFrame:
 def ingest_ontime_records(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Load raw deliveries into the clean flight table; quarantine records with contradictory dates.
 
-    Writes the table partitioned by year and month of ``fl_date`` and the quarantine
-    with its reasons, both replaced on rerun, and returns the table as read back.
+    One pass over the raw batch: deduplicated, cleaned records are written once,
+    partitioned by status (``accepted`` or ``quarantined``) and by year and month of
+    ``fl_date``. Quarantined rows keep their ``reject_reason``. The accepted table is
+    returned as read back, its partition chosen by pruning.
     """
-    accepted, rejected = split_ontime(read_table(spark, folder, "flight_legs"))
+    cleaned = cleaned_ontime(read_table(spark, folder, "flight_legs"))
     out = out or run_folder(spark, "ontime")
-    parts = {"fl_year": F.year("fl_date"), "fl_month": F.month("fl_date")}
-    write_parquet(accepted.withColumns(parts), f"{out}/flights", ["fl_year", "fl_month"])
-    write_parquet(rejected, f"{out}/quarantine")
-    return spark.read.parquet(f"{out}/flights").select(*FLIGHT_COLUMNS)
+    status = F.when(F.col("reject_reason").isNull(), "accepted").otherwise("quarantined")
+    parts = {"status": status, "fl_year": F.year("fl_date"), "fl_month": F.month("fl_date")}
+    write_parquet(cleaned.withColumns(parts), f"{out}/records", ["status", "fl_year", "fl_month"])
+    return spark.read.parquet(f"{out}/records").filter(F.col("status") == "accepted").select(*FLIGHT_COLUMNS)
 
 
 def completed_flights(spark: SparkSession, folder: str) -> DataFrame:

@@ -86,9 +86,14 @@ def clean_records(classified: DataFrame) -> DataFrame:
                              F.col("_reject_reason").alias("reject_reason"))
 
 
+def cleaned_ontime(raw: DataFrame) -> DataFrame:
+    """Every latest delivery, cleaned, with ``reject_reason`` (null for accepted records)."""
+    return clean_records(classify_records(latest_deliveries(raw))).select(*FLIGHT_COLUMNS, "reject_reason")
+
+
 def split_ontime(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(accepted flight table, quarantined records with ``reject_reason``)."""
-    cleaned = clean_records(classify_records(latest_deliveries(raw)))
+    cleaned = cleaned_ontime(raw)
     accepted = cleaned.filter(F.col("reject_reason").isNull()).select(*FLIGHT_COLUMNS)
     rejected = cleaned.filter(F.col("reject_reason").isNotNull()).select(*FLIGHT_COLUMNS, "reject_reason")
     return accepted, rejected
