@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from .cause import BoostSettings
 
-# Reference settings of the validated models (row and column sampling 0.8).
+# Settings of the validated models: up to 1,200 rounds, depth 12, rate 0.05, row and column sampling 0.8.
 VALIDATED_SETTINGS = BoostSettings(trees=1200, depth=12, learning_rate=0.05, subsample=0.8,
                                    feature_fraction="0.8", seed=42)
 PATIENCE = 25
