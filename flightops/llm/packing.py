@@ -11,7 +11,6 @@ from __future__ import annotations
 
 import json
 import os
-import zlib
 from collections import deque
 from collections.abc import Iterable, Iterator
 
@@ -19,6 +18,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from flightops.session import table_path
 
@@ -30,9 +30,9 @@ WORD_GAP = 24
 FAR = 1 << 60
 
 PIECE_SCHEMA = pa.schema([
-    ("doc_id", pa.int64()), ("start", pa.int64()), ("length", pa.int64()), ("ids_crc32", pa.int64()),
+    ("doc_id", pa.int64()), ("start", pa.int64()), ("length", pa.int64()), ("ids", pa.binary()),
     ("doc_tokens", pa.int64()), ("sequence_id", pa.int64()), ("offset", pa.int64())])
-SPARK_SCHEMA = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long"
+SPARK_SCHEMA = "doc_id long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long"
 
 
 def choose_cuts(places: list[int], penalties: list[int], length: int) -> list[int]:
@@ -149,7 +149,7 @@ class TokenStream:
                 doc_id, start, total, ids, *_ = self.parts[part]
                 own = at - int(starts[part])
                 size = min(cut - at, len(ids) - own)
-                yield (doc_id, start + own, size, zlib.crc32(ids[own:own + size].tobytes()), total, self.sequence, at - done)
+                yield (doc_id, start + own, size, ids[own:own + size].tobytes(), total, self.sequence, at - done)
                 at += size
                 if own + size == len(ids):
                     part += 1
@@ -183,8 +183,8 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, length: int = SEQUENCE_
 
     A document is its token ids followed by ``end_id``; null and empty texts are just that id. The
     documents of an input partition keep their order and are packed together, with no shuffle.
-    Columns: ``doc_id``, ``start`` and ``length`` in the document, ``ids_crc32`` of the piece's ids as
-    little-endian 32-bit integers, ``doc_tokens``, ``sequence_id`` and ``offset`` in the sequence.
+    Columns: ``doc_id``, ``start`` and ``length`` in the document, ``ids`` (little-endian 32-bit
+    integers), ``doc_tokens``, ``sequence_id`` and ``offset`` in the sequence.
     Repeated rows are packed as often as they occur. An empty table gives no rows.
     """
     def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -206,4 +206,5 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, length: int = SEQUENCE_
 def packed_documents(spark: SparkSession, folder: str, tokenizer_path: str | None = None) -> DataFrame:
     """Pack the whole corpus into sequences of at most 1,024 tokens."""
     path = tokenizer_path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
-    return pack_documents(spark.read.parquet(table_path(folder, "documents")), path)
+    pieces = pack_documents(spark.read.parquet(table_path(folder, "documents")), path)
+    return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")

@@ -12,13 +12,14 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from flightops.llm.shards import KEYS_SCHEMA, Shards, is_shared, packed_keys
 from flightops.llm.texts import Words, covered, text_bytes
 from flightops.session import table_path
 
 WINDOW_WORDS = 35
-KEPT_SCHEMA = "doc_id long, n_words long, n_removed long, kept string"
+KEPT = [StructField("n_words", LongType()), StructField("n_removed", LongType()), StructField("kept", StringType())]
 
 
 def kept_words(data: np.ndarray, words: Words, keep: np.ndarray) -> list[bytes]:
@@ -36,15 +37,15 @@ def kept_words(data: np.ndarray, words: Words, keep: np.ndarray) -> list[bytes]:
     return [joined[a:b] for a, b in zip(sizes, sizes[1:])]
 
 
-def without_repeats(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
+def without_repeats(docs: DataFrame, window: int = WINDOW_WORDS, keep_text: bool = False) -> DataFrame:
     """Remove each word that a repeated run of ``window`` words covers, its first occurrence included.
 
-    ``docs`` has ``doc_id`` and ``text``; the result ``doc_id``, ``n_words``, ``n_removed`` and ``kept``, the
-    other words joined by one space. Runs are compared as they stand in the input, within and across texts.
+    ``docs`` has ``doc_id`` and ``text``. The result has ``row`` (all columns but the text), ``n_words``, ``n_removed``
+    and ``kept``, the other words joined by one space; with ``keep_text`` also ``text`` as it was. Runs are compared as they stand in the input, within and across texts.
     Null and empty texts give no words. Of repeated rows each counts as a document.
     """
     block = (window + 1) // 2
-    shards = Shards(docs.select(docs["doc_id"].cast("long"), "text"))
+    shards = Shards(docs.select("doc_id", "text", F.struct(*[docs[c] for c in docs.columns if c != "text"]).alias("row")))
     parts = shards.parts
 
     def blocks(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
@@ -69,16 +70,17 @@ def without_repeats(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
         starts = np.flatnonzero(whole & is_shared(windows, repeats, parts, exact=True))
         keep = ~covered(starts, starts + window, len(windows))
         kept = np.diff(np.append(0, np.cumsum(keep))[words.first])
-        return pa.table({"doc_id": table["doc_id"], "n_words": words.counts.astype(np.int64),
-                         "n_removed": (words.counts - kept).astype(np.int64),
-                         "kept": pa.array(kept_words(data, words, keep), pa.binary()).cast(pa.string())})
+        result = {"row": table["row"], "n_words": words.counts.astype(np.int64), "n_removed": (words.counts - kept).astype(np.int64),
+                  "kept": pa.array(kept_words(data, words, keep), pa.binary()).cast(pa.string())}
+        return pa.table(result | ({"text": table["text"]} if keep_text else {}))
 
     hits = shards.answer(shards.ask(blocks))
     repeats = shards.answer(shards.use(hits, extend, KEYS_SCHEMA), exact=True)
-    return shards.use(repeats, remove, KEPT_SCHEMA)
+    schema = [StructField("row", shards.docs.schema["row"].dataType), *KEPT, *[StructField("text", StringType())] * keep_text]
+    return shards.use(repeats, remove, StructType(schema))
 
 
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """How many words of each document lie in passages of 35 or more words that occur elsewhere, and what stays."""
-    docs = spark.read.parquet(table_path(folder, "documents"))
-    return without_repeats(docs).select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+    docs = spark.read.parquet(table_path(folder, "documents")).select("doc_id", "text")
+    return without_repeats(docs).select("row.doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))

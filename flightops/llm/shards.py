@@ -13,6 +13,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 SHARD_BYTES = 2 << 20
 SHARDS_PER_PART = 8
@@ -44,7 +45,7 @@ class Shards:
         """The keys that occur more than once, at least once as an anchor; each shard hears of its own."""
         return questions.groupBy("part").applyInArrow(lambda table: shared_keys(table, exact), KEYS_SCHEMA)
 
-    def use(self, answers: DataFrame, work: Callable[[pa.Table, pa.Table], pa.Table], schema: str) -> DataFrame:
+    def use(self, answers: DataFrame, work: Callable[[pa.Table, pa.Table], pa.Table], schema: StructType | str) -> DataFrame:
         """``work(documents, answers)`` for each shard."""
         return self.docs.groupBy("shard").cogroup(answers.groupBy("shard")).applyInArrow(
             lambda docs, own: work(in_order(docs), own), schema)
