@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 SHARD_BYTES = 2 << 20
-SHARDS_PER_PART = 8
+SHARDS_PER_PART = 4
 KEYS_SCHEMA = "part int, shard int, keys binary"
 KEYS_ARROW = pa.schema([("part", pa.int32()), ("shard", pa.int32()), ("keys", pa.binary())])
 MANY, ANCHOR = np.uint64(1), np.uint64(2)

@@ -107,13 +107,14 @@ def without_earlier_strings(docs: DataFrame) -> DataFrame:
     each other.
     """
     shards = Shards(docs.select(docs["doc_id"].cast("long"), "text"))
-    parts = shards.parts
+    parts, text_parts = shards.parts, shards.count
 
     def send(table: pa.Table, hits: pa.Table) -> pa.Table:
         anchors = Anchors(table)
         chosen = is_shared(anchors.hashes, hits, parts)
         suffixes = anchors.suffixes(table["doc_id"].to_numpy(), chosen)
-        part = (anchors.hashes[chosen] % np.uint64(parts)).astype(np.int32)
+        # Texts take more room than keys, so they go to more parts.
+        part = (anchors.hashes[chosen] % np.uint64(text_parts)).astype(np.int32)
         order = np.argsort(part, kind="stable")
         shard = table["shard"][0].as_py() if len(table) else 0
         return rows_by(part[order], np.full(len(order), shard, np.int32), suffixes[order])
