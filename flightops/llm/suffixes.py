@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flightops.llm.shards import KEYS_SCHEMA, Shards, is_shared, rows_by, run_starts
-from flightops.llm.texts import BASE, BYTE_VALUES, INVERSE, Runs, covered, mixed, text_bytes
+from flightops.llm.texts import BASE, BYTE_VALUES, INVERSE, Runs, covered, text_bytes
 from flightops.session import table_path
 
 MATCH_BYTES = 50
@@ -55,9 +55,9 @@ class Anchors:
         self.places = np.flatnonzero((hashes == most) & (left >= ANCHOR_BYTES))
         self.hashes = hashes[self.places]
 
-    def suffixes(self, doc_ids: np.ndarray, chosen: np.ndarray) -> np.ndarray:
-        """The text around the chosen anchors: every string of the match length that holds the anchor."""
-        places = self.places[chosen]
+    def suffixes(self, doc_ids: np.ndarray) -> np.ndarray:
+        """The text around each anchor: every string of the match length that holds the anchor."""
+        places = self.places
         row = self.row[places]
         around = np.concatenate([np.zeros(MARGIN, np.uint8), self.data, np.zeros(MATCH_BYTES, np.uint8)])
         out = np.zeros(len(places), SUFFIX)
@@ -67,35 +67,61 @@ class Anchors:
         out["text"] = np.lib.stride_tricks.sliding_window_view(around, CONTEXT)[places]
         return out
 
+    def repeats(self, suffixes: np.ndarray) -> np.ndarray:
+        """Which of them an earlier document of the shard has in full. They need no comparison elsewhere."""
+        starts, ends = (self.places + suffixes[side].astype(np.int64) - MARGIN for side in ("low", "high"))
+        hashes = Runs(BYTE_VALUES[self.data]).between(starts, ends) + suffixes["low"] + suffixes["high"].astype(np.uint64) * np.uint64(BASE)
+        column = np.arange(CONTEXT)
+        inside = (suffixes["low"][:, None] <= column) & (column < suffixes["high"][:, None])
+        order = np.argsort(suffixes["doc"], kind="stable")
+        result = np.zeros(len(order), bool)
+        result[order] = held_before(hashes[order], suffixes["doc"][order], np.where(inside, suffixes["text"], 0)[order])
+        return result
 
-def earlier_spans(suffixes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """For suffixes in order of their document: those partly held by an earlier document, and the spans held."""
-    text, docs = suffixes["text"], suffixes["doc"]
-    sums = np.zeros((len(text), CONTEXT + 1), np.uint64)
-    np.cumsum(BYTE_VALUES[text] * Runs.powers(BASE, CONTEXT), axis=1, out=sums[:, 1:])
-    shift = np.arange(MARGIN + 1)
-    hashes = mixed((sums[:, MATCH_BYTES:] - sums[:, :MARGIN + 1]) * Runs.powers(INVERSE, MARGIN + 1))
-    owner, shift = np.nonzero((suffixes["low"][:, None] <= shift) & (shift + MATCH_BYTES <= suffixes["high"][:, None]))
-    hashes = hashes[owner, shift]
+
+def spans_of(suffixes: np.ndarray, low: np.ndarray, high: np.ndarray) -> np.ndarray:
+    """Ranges of bytes in their texts, from offsets ``low`` to ``high`` in what was sent around the anchors."""
+    spans = np.zeros(len(suffixes), SPAN)
+    spans["row"], start = suffixes["row"], suffixes["at"].astype(np.int64) - MARGIN
+    spans["start"], spans["end"] = start + low, start + high
+    return spans
+
+
+def held_before(hashes: np.ndarray, docs: np.ndarray, text: np.ndarray) -> np.ndarray:
+    """Which rows, in order of their document, have the hash and the text of one in an earlier document."""
     order = np.argsort(hashes, kind="stable")
     starts = run_starts(hashes[order])
     first = np.repeat(order[starts], np.diff(np.append(starts, len(order))))
-    held = docs[owner[first]] < docs[owner[order]]
+    held = docs[first] < docs[order]
     one, other = order[held], first[held]
-    windows = np.lib.stride_tricks.sliding_window_view(text, MATCH_BYTES, axis=1)
-    same = [(windows[owner[a], shift[a]] == windows[owner[b], shift[b]]).all(axis=1) for a, b in (
-        (one[i:i + CHECKED_AT_ONCE], other[i:i + CHECKED_AT_ONCE]) for i in range(0, len(one), CHECKED_AT_ONCE))]
-    one = np.sort(one[np.concatenate([np.array([], bool), *same])])
-    # Strings around one anchor overlap, so the first and the last one held bound all that is held.
-    starts = run_starts(owner[one])
-    ends = np.append(starts[1:], len(one)) - 1
-    found = owner[one[starts]] if len(one) else np.array([], np.int64)
-    spans = np.zeros(len(found), SPAN)
-    if len(found):
-        at = suffixes["at"][found].astype(np.int64) - MARGIN
-        spans["row"], spans["start"], spans["end"] = (
-            suffixes["row"][found], at + shift[one[starts]], at + shift[one[ends]] + MATCH_BYTES)
-    return found, spans
+    for i in range(0, len(one), CHECKED_AT_ONCE):
+        part = slice(i, i + CHECKED_AT_ONCE)
+        one[part] = np.where((text[one[part]] == text[other[part]]).all(axis=1), one[part], -1)
+    result = np.zeros(len(docs), bool)
+    result[one[one >= 0]] = True
+    return result
+
+
+def earlier_spans(suffixes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For suffixes in order of their document: those partly held by an earlier document, and the spans held.
+
+    Equal strings have their anchor at the same place, so suffixes are sorted once for each distance from it.
+    """
+    text, docs = np.asfortranarray(suffixes["text"]), suffixes["doc"]
+    powers = Runs.powers(BASE, MATCH_BYTES)
+    hashes = np.zeros(len(text), np.uint64)
+    for i, power in enumerate(powers):
+        hashes += BYTE_VALUES[text[:, i]] * power
+    low, high = np.full(len(text), CONTEXT), np.zeros(len(text), np.int64)
+    for shift in range(MARGIN + 1):
+        if shift:
+            hashes = (hashes - BYTE_VALUES[text[:, shift - 1]]) * np.uint64(INVERSE) + BYTE_VALUES[text[:, shift + MATCH_BYTES - 1]] * powers[-1]
+        whole = np.flatnonzero((suffixes["low"] <= shift) & (shift + MATCH_BYTES <= suffixes["high"]))
+        held = whole[held_before(hashes[whole], docs[whole], suffixes["text"][whole, shift:shift + MATCH_BYTES])]
+        # Strings around one anchor overlap, so the first and the last one held bound all that is held.
+        low[held], high[held] = np.minimum(low[held], shift), shift + MATCH_BYTES
+    found = np.flatnonzero(high)
+    return found, spans_of(suffixes[found], low[found], high[found])
 
 
 def without_earlier_strings(docs: DataFrame) -> DataFrame:
@@ -111,8 +137,9 @@ def without_earlier_strings(docs: DataFrame) -> DataFrame:
 
     def send(table: pa.Table, hits: pa.Table) -> pa.Table:
         anchors = Anchors(table)
-        chosen = is_shared(anchors.hashes, hits, parts)
-        suffixes = anchors.suffixes(table["doc_id"].to_numpy(), chosen)
+        suffixes = anchors.suffixes(table["doc_id"].to_numpy())
+        chosen = is_shared(anchors.hashes, hits, parts) & ~anchors.repeats(suffixes)
+        suffixes = suffixes[chosen]
         # Texts take more room than keys, so they go to more parts.
         part = (anchors.hashes[chosen] % np.uint64(text_parts)).astype(np.int32)
         order = np.argsort(part, kind="stable")
@@ -130,8 +157,11 @@ def without_earlier_strings(docs: DataFrame) -> DataFrame:
         return rows_by(np.full(len(order), table["part"][0].as_py(), np.int32), shard[order], spans[order])
 
     def remove(table: pa.Table, answers: pa.Table) -> pa.Table:
-        data, offsets = text_bytes(table["text"])
-        spans = np.concatenate([np.array([], SPAN), *[np.frombuffer(s, SPAN) for s in answers["keys"].to_pylist()]])
+        anchors = Anchors(table)
+        data, offsets = anchors.data, anchors.offsets
+        own = anchors.suffixes(table["doc_id"].to_numpy())
+        own = own[anchors.repeats(own)]
+        spans = np.concatenate([spans_of(own, own["low"], own["high"]), *[np.frombuffer(s, SPAN) for s in answers["keys"].to_pylist()]])
         starts = offsets[spans["row"]]
         gone = covered(starts + spans["start"], starts + spans["end"], len(data))
         begins = gone & ~np.append(False, gone[:-1])[:len(gone)]
