@@ -22,6 +22,8 @@ from flightops.session import shared_folder, table_path
 
 # A document is dropped only if it is more likely toxic than not.
 TOXIC = 0.5
+# At most 8 MB of document ids are sent to every executor; more are joined by a shuffle.
+BROADCAST_IDS = 1_000_000
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -31,11 +33,18 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     return docs.where(toxicity("text", model) < TOXIC)
 
 
+def small(ids: DataFrame) -> DataFrame:
+    """Broadcast ``ids`` if they are few, so that the texts they are joined with stay where they are."""
+    return F.broadcast(ids) if ids.count() <= BROADCAST_IDS else ids
+
+
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep the document with the smallest id of each group of near duplicates; repeated rows go too."""
-    docs = docs.dropDuplicates()
-    first = near_duplicate_groups(docs.select("doc_id", "text")).where("component_id = doc_id").select("doc_id")
-    return docs.join(first, "doc_id", "left_semi").select(docs.columns)
+    groups = near_duplicate_groups(docs.select("doc_id", "text")).groupBy("doc_id").agg(
+        F.min("component_id").alias("component_id"), F.count("*").alias("rows")).where("component_id <> doc_id or rows > 1").checkpoint()
+    repeated = small(groups.where("component_id = doc_id").select("doc_id"))
+    return (docs.join(small(groups.select("doc_id")), "doc_id", "left_anti").select(docs.columns)
+            .unionByName(docs.join(repeated, "doc_id", "left_semi").select(docs.columns).dropDuplicates()))
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -134,7 +134,7 @@ def near_duplicate_groups(docs: DataFrame, ngram: int = NGRAM_WORDS, similarity:
                            "doc_id long, n_shingles long, set_hash long, keys array<long>, shingles binary").checkpoint()
     same = ["n_shingles", "set_hash"]
     sets = documents.where("keys is not null").groupBy(same).agg(
-        F.min("doc_id").alias("node"), F.first("keys").alias("keys"), F.first("shingles").alias("shingles")).checkpoint()
+        F.min("doc_id").alias("node"), F.first("keys").alias("keys"), F.first("shingles").alias("shingles"))
     links = components(similar_sets(sets, similarity))
     groups = sets.join(links, "node", "left").select(*same, F.coalesce("component", "node").alias("component_id"))
     return (documents.select("doc_id", *same).join(groups, same, "left")
