@@ -14,9 +14,9 @@ def _col(c) -> Column:
 
 
 def cause_band(c, low_below: float = 15.0, medium_upto: float = 60.0) -> Column:
-    """Cause prediction grade on the absolute value: LOW < 15 <= MEDIUM <= 60 < HIGH; null stays null."""
+    """Cause prediction grade on the absolute value: LOW < 15 <= MEDIUM <= 60 < HIGH; null and NaN have no grade."""
     a = F.abs(_col(c))
-    return (F.when(a.isNull(), F.lit(None).cast("string"))
+    return (F.when(a.isNull() | F.isnan(a), F.lit(None).cast("string"))
             .when(a < low_below, "LOW").when(a <= medium_upto, "MEDIUM").otherwise("HIGH"))
 
 

@@ -122,3 +122,12 @@ def route_catalog(uploads: DataFrame, sep: str = " → ") -> DataFrame:
                  F.concat("origin", F.lit(sep), "destination").alias("route"))
          .distinct())
     return _numbered(d, "route").select("upload_id", "route", "position")
+
+
+def first_flight_per_route(uploads: DataFrame, sep: str = " → ") -> DataFrame:
+    """Each upload's first line per route, and so its aircraft (null if that line names none)."""
+    r = resolve_aliases(as_text_table(uploads)).filter("origin is not null and destination is not null")
+    first = r.groupBy(F.col("UPLOAD_ID").alias("upload_id"), "origin", "destination").agg(
+        F.min("LINE_ID").alias("line_id"), F.min_by("aircraft", "LINE_ID").alias("aircraft"))
+    return first.select("upload_id", "origin", "destination", F.concat("origin", F.lit(sep), "destination").alias("route"),
+                        "line_id", "aircraft")

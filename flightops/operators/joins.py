@@ -1,4 +1,4 @@
-"""Join helpers that keep broadcasts behind a measured size."""
+"""Joins on keys that may be null."""
 
 from __future__ import annotations
 
@@ -7,19 +7,6 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest row count broadcast without question; beyond it a shuffle join is planned.
-BROADCAST_ROW_LIMIT = 2_000_000
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """``broadcast(df)`` when it has at most ``max_rows`` rows, else ``df`` unchanged.
-
-    The count runs on the small side only (statistics, dictionaries), so the check is
-    cheap; above the limit the optimizer and adaptive execution choose the join.
-    """
-    limited = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if limited <= max_rows else df
-
 
 def join_null_safe(left: DataFrame, right: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
     """Equi-join on ``keys`` where null keys match each other; the key columns appear once."""

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.text import trim_cell
+from ..sources.history import require_columns
 from .catalogue import ON_TIME_CODE, OPERATIONS_BLOCKS, codes
 
 # Which flag fires each operations block.
@@ -38,6 +39,7 @@ def advice_codes() -> Column:
 
 def operations_advice(df: DataFrame) -> DataFrame:
     """Per input row: delayed/early flags, the advice codes and their count."""
+    require_columns(df, ["flight_id", "predicted_delay"], what="advice input")
     flagged = delay_flags(df.withColumn("flight_id", trim_cell("flight_id")))
     out = flagged.withColumn("advice", advice_codes())
     return out.select("flight_id", "date_of_flight", "scheduled_arrival", "predicted_delay",
@@ -73,3 +75,23 @@ def allocate_buffers(df: DataFrame, trigger: float = 15.0, minimum: float = 5.0,
                        .alias("buffer_minutes")))
     return (rows.join(per_flight, key, "left")
             .select(key, "date_of_flight", delay, "buffer_minutes"))
+
+
+def clock_hour(text: str) -> Column:
+    """Hour of ``HH:mm`` or of ``hhmm`` without leading zeros; null if it is no time of day."""
+    t = trim_cell(text)
+    digits = F.when(t.rlike(r"^[0-9]{1,2}:[0-9]{2}$"), F.replace(t, F.lit(":"), F.lit(""))).when(
+        t.rlike(r"^[0-9]{1,4}$"), t).cast("int")
+    return F.when((digits < 2400) & (digits % 100 < 60), F.floor(digits / 100).cast("int"))
+
+
+def operations_workload(df: DataFrame) -> DataFrame:
+    """Per day, scheduled arrival hour and advice block: rows that call for it, and their distinct flights."""
+    require_columns(df, ["flight_id", "predicted_delay"], what="advice input")
+    names = {"delayed": "delayed", "early": "early", **{f: f"_{f}" for f in FLAGS}}
+    fired = F.array_compact(F.array(*[F.when(F.col(c), F.lit(n)) for n, c in names.items()]))
+    block = F.explode(F.when(F.size(fired) == 0, F.array(F.lit("on_time"))).otherwise(fired))
+    return (delay_flags(df).select("date_of_flight", clock_hour("scheduled_arrival").alias("hour"),
+                                   trim_cell("flight_id").alias("flight_id"), block.alias("block"))
+            .groupBy("date_of_flight", "hour", "block")
+            .agg(F.count("*").alias("rows"), F.count_distinct("flight_id").alias("flights")))

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from ..functions.dates import calendar_columns
 from ..session import default_partitions
-from .joins import broadcast_if_small, join_null_safe
+from .joins import join_null_safe
 
 SERIES_KEYS = ["airline", "route"]
 LAGS = (1, 2, 3, 7, 14)
@@ -41,7 +41,7 @@ def order_columns() -> list[Column]:
 def block_rows_setting(df: DataFrame, block_rows: int | None) -> int:
     if block_rows:
         return int(block_rows)
-    return int(df.sparkSession.conf.get("flightops.series.blockRows", str(DEFAULT_BLOCK_ROWS)))
+    return int(df.sparkSession.conf.get("spark.flightops.series.blockRows", str(DEFAULT_BLOCK_ROWS)))
 
 
 def with_positions(rows: DataFrame, keys: list[str] = SERIES_KEYS, partitions: int | None = None) -> DataFrame:
@@ -49,7 +49,8 @@ def with_positions(rows: DataFrame, keys: list[str] = SERIES_KEYS, partitions: i
 
     Range partitioning orders rows globally by (keys, fl_date, row_id); inside a
     partition a monotonically increasing id then counts rows in that order. The tagged
-    rows are checkpointed to the shared folder so the ids are fixed and survive executor loss.
+    rows are checkpointed to the shared folder so the ids are fixed and survive executor
+    loss; pass only the columns that are needed, since all of them are written.
     """
     spark = rows.sparkSession
     n = partitions or default_partitions(spark)
@@ -62,9 +63,9 @@ def with_positions(rows: DataFrame, keys: list[str] = SERIES_KEYS, partitions: i
     whole = Window.partitionBy(*keys)
     stats = stats.withColumns({"_offset": F.coalesce(F.sum("_n").over(before), F.lit(0)),
                                "series_rows": F.sum("_n").over(whole)})
-    stats = broadcast_if_small(stats.select("_pid", *keys, "_offset", "_first", "series_rows"))
+    stats = stats.select("_pid", *keys, "_offset", "_first", "series_rows")
     out = join_null_safe(tagged, stats, ["_pid", *keys])
-    out = out.withColumn("position", (F.col("_offset") + F.col("_seq") - F.col("_first") + 1).cast("int"))
+    out = out.withColumn("position", (F.col("_offset") + F.col("_seq") - F.col("_first") + 1))
     return out.drop("_pid", "_seq", "_offset", "_first")
 
 
@@ -122,7 +123,7 @@ def window_features(positioned: DataFrame, y: str = "y", keys: list[str] = SERIE
     earlier = Window.partitionBy(*keys).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
     carry = per_block.select(*keys, "_block",
                              F.last("_block_last", ignorenulls=True).over(earlier).alias("_carry"))
-    feats = join_null_safe(feats, broadcast_if_small(carry), [*keys, "_block"], "left")
+    feats = join_null_safe(feats, carry, [*keys, "_block"], "left")
     filled = F.coalesce(yc, F.col("_last_seen"), F.col("_carry"), F.lit(0.0))
     return feats.withColumn("y_filled", filled).drop("_last_seen", "_carry", "_block", "_halo")
 
@@ -180,8 +181,8 @@ def dense_codes(values: DataFrame, col: str, code: str) -> DataFrame:
 def series_codes(history: DataFrame) -> DataFrame:
     """Codes for every distinct (airline, route) pair: sorted ranks, -1 for null."""
     pairs = history.select("airline", "route").distinct()
-    a = broadcast_if_small(dense_codes(history, "airline", "airline_code"))
-    r = broadcast_if_small(dense_codes(history, "route", "route_code"))
+    a = dense_codes(history, "airline", "airline_code")
+    r = dense_codes(history, "route", "route_code")
     out = pairs.join(a, "airline", "left").join(r, "route", "left")
     return out.select("airline", "route",
                       F.coalesce("airline_code", F.lit(-1)).alias("airline_code"),

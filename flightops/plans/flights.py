@@ -12,9 +12,9 @@ from ..sources.sinks import write_parquet
 from ..sources.tables import read_table
 
 
-def load_flights(spark: SparkSession, folder: str) -> DataFrame:
-    """The clean flight table of a folder's raw on-time records."""
-    return clean_ontime(read_table(spark, folder, "flight_legs"))
+def load_flights(spark: SparkSession, folder: str, columns: list[str] = FLIGHT_COLUMNS) -> DataFrame:
+    """The clean flight table of a folder's raw on-time records, or just ``columns`` of it."""
+    return clean_ontime(read_table(spark, folder, "flight_legs"), columns)
 
 
 def ingest_ontime_records(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
@@ -22,20 +22,22 @@ def ingest_ontime_records(spark: SparkSession, folder: str, out: str | None = No
 
     One pass over the raw batch: deduplicated, cleaned records are written once,
     partitioned by status (``accepted`` or ``quarantined``) and by year and month of
-    ``fl_date``. Quarantined rows keep their ``reject_reason``. The accepted table is
+    ``fl_date``; rebalancing by these keeps files few and splits large months. Quarantined rows keep their ``reject_reason``. The accepted table is
     returned as read back, its partition chosen by pruning.
     """
     cleaned = cleaned_ontime(read_table(spark, folder, "flight_legs"))
     out = out or run_folder(spark, "ontime")
     status = F.when(F.col("reject_reason").isNull(), "accepted").otherwise("quarantined")
     parts = {"status": status, "fl_year": F.year("fl_date"), "fl_month": F.month("fl_date")}
-    write_parquet(cleaned.withColumns(parts), f"{out}/records", ["status", "fl_year", "fl_month"])
+    rows = cleaned.withColumns(parts).hint("rebalance", "status", "fl_year", "fl_month")
+    write_parquet(rows, f"{out}/records", ["status", "fl_year", "fl_month"])
     return spark.read.parquet(f"{out}/records").filter(F.col("status") == "accepted").select(*FLIGHT_COLUMNS)
 
 
 def completed_flights(spark: SparkSession, folder: str) -> DataFrame:
     """Operated, non-diverted flights without arrival-only columns."""
-    return flights.completed_flights(load_flights(spark, folder)).select(*flights.COMPLETED_COLUMNS)
+    return flights.completed_flights(
+        load_flights(spark, folder, [*flights.COMPLETED_COLUMNS, "cancelled", "diverted"])).select(*flights.COMPLETED_COLUMNS)
 
 
 def batch_summary(spark: SparkSession, folder: str) -> DataFrame:
@@ -50,26 +52,48 @@ def approx_batch_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 def departure_risk_grades(spark: SparkSession, folder: str) -> DataFrame:
     """Dashboard grades for every flight record."""
-    return flights.departure_risk_grades(load_flights(spark, folder))
+    return flights.departure_risk_grades(load_flights(
+        spark, folder, ["record_id", "dep_delay", "arr_delay", "weather_delay", "security_delay"]))
 
 
 def predicted_arrival_times(spark: SparkSession, folder: str) -> DataFrame:
     """Projected arrival clock time for every flight record."""
-    return flights.predicted_arrival_times(load_flights(spark, folder))
+    return flights.predicted_arrival_times(load_flights(
+        spark, folder, ["record_id", "crs_arr_time", "dep_delay", "weather_delay", "security_delay"]))
 
 
 def first_flight_per_tail(spark: SparkSession, folder: str) -> DataFrame:
     """First flight and route of every aircraft."""
-    return flights.first_flight_per_tail(load_flights(spark, folder))
+    return flights.first_flight_per_tail(load_flights(
+        spark, folder, ["record_id", "tail_number", "fl_date", "origin", "dest"]))
 
 
 def impute_median(spark: SparkSession, folder: str) -> DataFrame:
     """Flight measurements with nulls replaced by the batch medians."""
-    f = load_flights(spark, folder)
+    f = load_flights(spark, folder, ["record_id", *features.MEASUREMENT_COLUMNS])
     return features.impute_median(f, features.MEASUREMENT_COLUMNS).select(
         "record_id", *features.MEASUREMENT_COLUMNS)
 
 
 def align_scoring_features(spark: SparkSession, folder: str) -> DataFrame:
     """The cause models' 48-column feature matrix of every flight record."""
-    return features.align_scoring_features(load_flights(spark, folder))
+    return features.align_scoring_features(load_flights(spark, folder, features.FEATURE_INPUTS))
+
+
+def carrier_block_delay_rates(spark: SparkSession, folder: str) -> DataFrame:
+    """How often each carrier is late in each departure block: the baseline for grading delays."""
+    return flights.carrier_block_delay_rates(
+        load_flights(spark, folder, ["record_id", "airline", "dep_block", "dep_delay", "arr_delay"]))
+
+
+def monthly_delay_causes(spark: SparkSession, folder: str) -> DataFrame:
+    """The monthly delay report by cause, airline and arrival airport, with subtotals."""
+    return flights.monthly_delay_causes(load_flights(
+        spark, folder, ["record_id", "fl_date", "airline", "dest", "arr_delay", "cancelled", "diverted",
+                        *[f"{c}_delay" for c in flights.CAUSES]]))
+
+
+def delay_chains(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each aircraft's late departures of a day began."""
+    return flights.delay_chains(load_flights(
+        spark, folder, ["record_id", "tail_number", "fl_date", "crs_dep_time", "dep_delay", "arr_delay", "cancelled"]))

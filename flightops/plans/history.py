@@ -7,14 +7,18 @@ from pyspark.sql import functions as F
 
 from ..functions.dates import calendar_columns
 from ..models.recursive import forecast_linear, seed_values
+from ..models.series_model import STATIC
 from ..operators import history_stats as hs
 from ..operators import series as sr
-from ..operators.joins import broadcast_if_small, join_null_safe
+from ..operators.joins import join_null_safe
 from ..session import run_folder
 from ..sources.history import clean_history, series_rows
 from ..sources.tables import read_table
 
 KEYS = sr.SERIES_KEYS
+# What the window features need of each row, and what the feature matrix adds.
+SERIES_INPUTS = ["row_id", *KEYS, "fl_date", "y"]
+MATRIX_INPUTS = [*SERIES_INPUTS, *STATIC]
 
 
 def load_history(spark: SparkSession, folder: str) -> DataFrame:
@@ -29,7 +33,7 @@ def load_series(spark: SparkSession, folder: str) -> DataFrame:
 
 def positioned_features(spark: SparkSession, folder: str) -> DataFrame:
     """Series rows with positions and all window features."""
-    return sr.window_features(sr.with_positions(load_series(spark, folder)))
+    return sr.window_features(sr.with_positions(load_series(spark, folder).select(*SERIES_INPUTS)))
 
 
 def ingest_route_history(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
@@ -90,8 +94,8 @@ def forward_fill_delay(spark: SparkSession, folder: str) -> DataFrame:
 
 def chronological_split(spark: SparkSession, folder: str, frac: float = 0.8) -> DataFrame:
     """First 80% of each series' rows train, the rest test."""
-    p = sr.chronological_split(sr.with_positions(load_series(spark, folder)), frac)
-    return p.select("row_id", *KEYS, "position", "split")
+    p = sr.chronological_split(sr.with_positions(load_series(spark, folder).select(*SERIES_INPUTS)), frac)
+    return p.select("row_id", *KEYS, F.col("position").cast("int").alias("position"), "split")
 
 
 LATEST_COLUMNS = ["row_id", "airline", "route", "fl_date", "arr_delay", "dep_delay", "weather_delay",
@@ -101,7 +105,7 @@ LATEST_COLUMNS = ["row_id", "airline", "route", "fl_date", "arr_delay", "dep_del
 
 def latest_per_series(spark: SparkSession, folder: str) -> DataFrame:
     """Each series' last history row."""
-    return sr.latest_per_series(load_series(spark, folder)).select(*LATEST_COLUMNS)
+    return sr.latest_per_series(load_series(spark, folder).select(*LATEST_COLUMNS))
 
 
 def scheduled_rows(spark: SparkSession, folder: str) -> DataFrame:
@@ -111,10 +115,10 @@ def scheduled_rows(spark: SparkSession, folder: str) -> DataFrame:
     open_rows = rows.filter(F.col("y").isNull()).select("row_id", *KEYS, "fl_date",
                                                          F.lit(False).alias("fallback"))
     with_open = open_rows.select(*KEYS).distinct()
-    latest = sr.latest_per_series(rows).join(with_open, KEYS, "left_anti")
+    latest = sr.latest_per_series(rows.select("row_id", *KEYS, "fl_date")).join(with_open, KEYS, "left_anti")
     fallback = latest.select("row_id", *KEYS, "fl_date", F.lit(True).alias("fallback"))
     chosen = open_rows.unionByName(fallback)
-    codes = broadcast_if_small(sr.series_codes(history))
+    codes = sr.series_codes(history)
     out = join_null_safe(chosen, codes, KEYS, "left")
     return out.select("row_id", *KEYS, "fl_date", "fallback",
                       F.coalesce("airline_code", F.lit(0)).alias("airline_code"),
@@ -123,7 +127,7 @@ def scheduled_rows(spark: SparkSession, folder: str) -> DataFrame:
 
 def pad_short_series(spark: SparkSession, folder: str, min_rows: int = 15) -> DataFrame:
     """Series under ``min_rows`` rows get copies of their first row prepended; null y becomes 0 there."""
-    p = sr.with_positions(load_series(spark, folder))
+    p = sr.with_positions(load_series(spark, folder).select(*SERIES_INPUTS))
     short = F.col("series_rows") < min_rows
     pad = F.lit(min_rows) - F.col("series_rows")
     kept = p.select(*KEYS, F.when(short, F.col("position") + pad).otherwise(F.col("position")).alias("position"),
@@ -151,7 +155,7 @@ def feature_matrix(history: DataFrame, feats: DataFrame, rolling_means: DataFram
     cal = calendar_columns("fl_date")
     f = feats.withColumns({k: v for k, v in cal.items()})
     f = f.withColumn("is_weekend", F.col("is_weekend").cast("int"))
-    codes = broadcast_if_small(sr.series_codes(history))
+    codes = sr.series_codes(history)
     f = join_null_safe(f, codes, KEYS, "left")
     if rolling_means is None:
         rolling_means = f.groupBy(*KEYS).agg(*[F.avg(c).alias(f"_mean_{c}") for c in ROLLING])
@@ -170,7 +174,7 @@ def feature_matrix(history: DataFrame, feats: DataFrame, rolling_means: DataFram
 def series_feature_matrix(spark: SparkSession, folder: str) -> DataFrame:
     """The series model's 25 features and target for every history row."""
     history = load_history(spark, folder)
-    feats = sr.window_features(sr.with_positions(series_rows(history)))
+    feats = sr.window_features(sr.with_positions(series_rows(history).select(*MATRIX_INPUTS)))
     return feature_matrix(history, feats)
 
 
@@ -209,7 +213,7 @@ def winsorize_daily(spark: SparkSession, folder: str) -> DataFrame:
 def delay_thresholds(spark: SparkSession, folder: str, k: float = 3.0) -> DataFrame:
     """Upper threshold per series and the history-wide lower threshold."""
     history = load_history(spark, folder)
-    filled = sr.window_features(sr.with_positions(series_rows(history)))
+    filled = sr.window_features(sr.with_positions(series_rows(history).select(*SERIES_INPUTS)))
     return hs.delay_thresholds(filled, history, k)
 
 
@@ -228,7 +232,7 @@ def series_delay_profile(spark: SparkSession, folder: str, n_days: int = 30, min
     history = load_history(spark, folder)
     rows = series_rows(history)
     stats = sr.series_stats(rows)
-    thresholds = hs.delay_thresholds(sr.window_features(sr.with_positions(rows)), history)
+    thresholds = hs.delay_thresholds(sr.window_features(sr.with_positions(rows.select(*SERIES_INPUTS))), history)
     out = join_null_safe(stats, thresholds, KEYS)
     out = sr.choose_method(out, n_days, min_days)
     return out.select(*KEYS, "rows", "days", "mean_delay", "std_delay", "upper", "lower", "method")

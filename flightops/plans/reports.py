@@ -46,3 +46,8 @@ def allocate_buffers(spark: SparkSession, folder: str) -> DataFrame:
     buffers = operations.allocate_buffers(read_table(spark, folder, "ops_predictions"))
     path = write_csv(buffers, run_folder(spark, "allocate_buffers"))
     return read_csv(spark, path, buffers.schema)
+
+
+def operations_workload(spark: SparkSession, folder: str) -> DataFrame:
+    """How much advice of each kind every arrival hour calls for, to staff the teams."""
+    return operations.operations_workload(read_table(spark, folder, "ops_predictions"))

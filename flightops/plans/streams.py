@@ -45,10 +45,10 @@ def stream_upload_summary(spark: SparkSession, folder: str, max_files_per_trigge
 
 
 def stream_ontime_upserts(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None,
-                          location: str | None = None, buckets: int = upserts.DEFAULT_BUCKETS) -> DataFrame:
+                          location: str | None = None, compact_every: int = upserts.COMPACT_EVERY) -> DataFrame:
     """The flight table merged from streaming deliveries by record id, latest delivery winning."""
     source = stream_table(spark, folder, "flight_legs", max_files_per_trigger)
     loc = location or stream_location(spark, "ontime_upserts", folder)
-    upserts.start_upserts(source, loc, buckets).awaitTermination()
+    upserts.start_upserts(source, loc, compact_every).awaitTermination()
     stored = upserts.current_table(spark, f"{loc}/table", upserts.stored_schema_of(source))
     return upserts.accepted_flights(stored).select(*UPSERT_COLUMNS)

@@ -46,3 +46,8 @@ def delay_outlook(spark: SparkSession, folder: str) -> DataFrame:
 def upload_risk_overview(spark: SparkSession, folder: str) -> DataFrame:
     """Cards rolled up per upload."""
     return dashboard.upload_risk_overview(dashboard.flight_cards(_uploads(spark, folder)))
+
+
+def first_flight_per_route(spark: SparkSession, folder: str) -> DataFrame:
+    """First flight and aircraft of every uploaded route."""
+    return dashboard.first_flight_per_route(_uploads(spark, folder))

@@ -15,6 +15,8 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    # Checkpoint files go once nothing refers to them.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
@@ -34,13 +36,16 @@ def build_session(app_name: str = "flightops", master: str | None = None,
 def shared_folder(spark: SparkSession) -> str:
     """The cluster-wide folder named by ``spark.checkpoint.dir``.
 
-    When the session names none (a laptop or a test), a fresh folder is made and
-    registered as the checkpoint folder, so later checkpoints land there too.
+    When a local session names none (a laptop or a test), a fresh folder is made and
+    registered as the checkpoint folder, so later checkpoints land there too. On a cluster
+    the setting is required: executors cannot reach a folder of the driver's machine.
     """
     folder = spark.conf.get("spark.checkpoint.dir", None)
     if not folder:
         folder = spark.sparkContext.getCheckpointDir()
     if not folder:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("spark.checkpoint.dir must name a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="flightops-")
         spark.conf.set("spark.checkpoint.dir", folder)
     if spark.sparkContext.getCheckpointDir() is None:
@@ -51,10 +56,10 @@ def shared_folder(spark: SparkSession) -> str:
 def output_folder(spark: SparkSession, *parts: str) -> str:
     """Where a job writes its result files.
 
-    ``flightops.output.dir`` wins when set; otherwise results go under the shared
+    ``spark.flightops.output.dir`` wins when set; otherwise results go under the shared
     folder, so every executor can reach them.
     """
-    root = spark.conf.get("flightops.output.dir", None) or (shared_folder(spark) + "/flightops-output")
+    root = spark.conf.get("spark.flightops.output.dir", None) or (shared_folder(spark) + "/flightops-output")
     return "/".join([root.rstrip("/"), *parts])
 
 
@@ -68,6 +73,12 @@ def run_folder(spark: SparkSession, name: str) -> str:
     return output_folder(spark, name, f"{stamp}-{uuid.uuid4().hex[:8]}")
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists; storage errors are raised, not taken for an absent path."""
+    found = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return found.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(found)
+
+
 def default_partitions(spark: SparkSession) -> int:
     """Shuffle width used when an operator must choose one itself."""
     return max(1, int(spark.conf.get("spark.sql.shuffle.partitions", "200")))

@@ -38,14 +38,17 @@ FLIGHT_COLUMNS = [
     "security_delay", "late_aircraft_delay", "loaded_at",
 ]
 
+# Raw columns that decide which delivery counts and whether its date holds.
+VERSION_AND_DATE = ("RECORD_ID", "LOADED_AT", "FL_DATE", "YEAR", "MONTH", "DAY_OF_MONTH")
+
 CODE_COLUMNS = ("airline", "operating_airline", "origin", "dest", "origin_state", "dest_state")
 
 
 def latest_deliveries(raw: DataFrame, key: str = "RECORD_ID", version: str = "LOADED_AT") -> DataFrame:
     """One row per key: the delivery with the greatest version; exact copies count once.
 
-    A hash aggregate keyed by record id with ``max_by``: partial aggregation drops
-    repeats before the shuffle, and no record's rows need to meet in one sort.
+    An aggregate keyed by record id with ``max_by``: partial aggregation drops repeats
+    before the shuffle. Every column of ``raw`` is carried along, so select first.
     """
     cols = raw.columns
     return (raw.groupBy(key)
@@ -86,19 +89,16 @@ def clean_records(classified: DataFrame) -> DataFrame:
                              F.col("_reject_reason").alias("reject_reason"))
 
 
-def cleaned_ontime(raw: DataFrame) -> DataFrame:
-    """Every latest delivery, cleaned, with ``reject_reason`` (null for accepted records)."""
-    return clean_records(classify_records(latest_deliveries(raw))).select(*FLIGHT_COLUMNS, "reject_reason")
-
+def cleaned_ontime(raw: DataFrame, columns: list[str] = FLIGHT_COLUMNS) -> DataFrame:
+    """Every latest delivery, cleaned, with ``reject_reason`` (null for accepted records).
 
-def split_ontime(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(accepted flight table, quarantined records with ``reject_reason``)."""
-    cleaned = cleaned_ontime(raw)
-    accepted = cleaned.filter(F.col("reject_reason").isNull()).select(*FLIGHT_COLUMNS)
-    rejected = cleaned.filter(F.col("reject_reason").isNotNull()).select(*FLIGHT_COLUMNS, "reject_reason")
-    return accepted, rejected
+    Only the raw columns behind ``columns``, the version and the date are read and shuffled.
+    """
+    needed = [c for c in raw.columns if c in VERSION_AND_DATE or ONTIME_RENAMES.get(c, c.lower()) in columns]
+    latest = latest_deliveries(raw.select(*needed))
+    return clean_records(classify_records(latest)).select(*columns, "reject_reason")
 
 
-def clean_ontime(raw: DataFrame) -> DataFrame:
-    """The accepted flight table of a raw on-time batch."""
-    return split_ontime(raw)[0]
+def clean_ontime(raw: DataFrame, columns: list[str] = FLIGHT_COLUMNS) -> DataFrame:
+    """The accepted flight table of a raw on-time batch, or just ``columns`` of it."""
+    return cleaned_ontime(raw, columns).filter(F.col("reject_reason").isNull()).select(*columns)

@@ -1,15 +1,15 @@
 """A flight table kept current from a stream of on-time deliveries, keyed by record id.
 
-Each micro-batch is reduced to its latest delivery per record, typed and classified
-with the batch ingest rules, then merged copy-on-write into the stored table:
-
-* the table is hash-bucketed by record id; a batch rewrites only the buckets it touches;
-* batch ``N`` writes the new versions of those buckets under ``batch=N`` and the current
-  table is, per bucket, the newest committed (``_SUCCESS``) version - so a batch replayed
-  after a failure rebuilds the same folder from the same older versions, and a reader
-  never sees half a batch;
-* within a bucket the delivery with the greatest ``loaded_at`` wins, whatever order or
-  batch it came in; an older or repeated delivery leaves the stored row as it is;
+Each micro-batch is reduced to its latest delivery per record, typed and classified with
+the batch ingest rules, and appended as a delta, so a small batch writes about as many rows
+as it holds. A reader takes the latest delivery per record over the last full copy and the
+deltas after it:
+
+* every ``COMPACT_EVERY`` batches a full copy is written into one of two slots in turn, so a
+  reader never waits for it and at most two copies are kept;
+* only committed (``_SUCCESS``) folders count, and a batch replayed after a failure
+  overwrites its own delta;
+* the delivery with the greatest ``loaded_at`` wins, whatever order or batch it came in;
 * the stored row keeps its ``reject_reason``: the flight table shows accepted rows only
   and the quarantine shows the rest, so a later delivery that is rejected also withdraws
   an earlier accepted one, exactly as a batch ingest of all deliveries would.
@@ -22,95 +22,60 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..session import path_exists
 from ..sources.ontime import FLIGHT_COLUMNS, classify_records, clean_records, latest_deliveries
 
 STORED_COLUMNS = [*FLIGHT_COLUMNS, "reject_reason"]
-DEFAULT_BUCKETS = 64
+# Batches between two full copies; it may change between restarts.
+COMPACT_EVERY = 50
 
 
-def bucket_of(col: str, buckets: int):
-    return F.pmod(F.xxhash64(F.col(col)), F.lit(buckets)).cast("int")
-
-
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
-
+def batch_folders(spark: SparkSession, folder: str, name: str) -> dict[int, str]:
+    """Paths of the ``<name>=<batch>`` folders in ``folder``, by batch."""
+    if not path_exists(spark, folder):
+        return {}
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    names = [f.getPath().getName() for f in
+             path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listStatus(path)]
+    return {int(n.split("=")[1]): f"{folder}/{n}" for n in names if n.startswith(f"{name}=")}
+
+
+def stored_folders(spark: SparkSession, root: str, before: int | None = None) -> list[str]:
+    """The newest full copy and the deltas after it, from batches below ``before`` if given."""
+    def older(folders: dict[int, str]) -> dict[int, str]:
+        return {b: f for b, f in folders.items() if before is None or b < before}
+
+    copies = {}
+    for slot in (0, 1):
+        if path_exists(spark, f"{root}/copy-{slot}/_SUCCESS"):
+            copies |= older(batch_folders(spark, f"{root}/copy-{slot}", "upto"))
+    newest = max(copies, default=-1)
+    deltas = {b: f for b, f in older(batch_folders(spark, f"{root}/deltas", "batch")).items()
+              if b > newest and path_exists(spark, f"{f}/_SUCCESS")}
+    return ([copies[newest]] if copies else []) + [deltas[b] for b in sorted(deltas)]
+
+
+def current_table(spark: SparkSession, root: str, schema, before: int | None = None) -> DataFrame:
+    """The stored table: the latest delivery of every record (``STORED_COLUMNS``)."""
+    folders = stored_folders(spark, root, before)
+    if not folders:
+        return spark.createDataFrame([], schema)
+    rows = spark.read.schema(schema).parquet(*folders)
+    return latest_deliveries(rows, "record_id", "loaded_at").select(*STORED_COLUMNS)
 
-def committed_versions(spark: SparkSession, root: str, before: int | None = None) -> dict[int, int]:
-    """Per bucket, the newest committed batch that wrote it (only batches below ``before``).
 
-    Reads folder names only; no data file is opened.
-    """
-    fs, path = _fs(spark, root)
-    if not fs.exists(path):
-        return {}
-    versions: dict[int, int] = {}
-    for status in fs.listStatus(path):
-        name = status.getPath().getName()
-        if not name.startswith("batch="):
-            continue
-        batch = int(name.split("=", 1)[1])
-        if before is not None and batch >= before:
-            continue
-        success = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")
-        if not fs.exists(success):
-            continue
-        for child in fs.listStatus(status.getPath()):
-            child_name = child.getPath().getName()
-            if child_name.startswith("bucket="):
-                bucket = int(child_name.split("=", 1)[1])
-                versions[bucket] = max(versions.get(bucket, -1), batch)
-    return versions
-
-
-def _read_buckets(spark: SparkSession, root: str, versions: dict[int, int], buckets: list[int],
-                  schema) -> DataFrame | None:
-    paths = [f"{root}/batch={versions[b]}/bucket={b}" for b in buckets if b in versions]
-    if not paths:
-        return None
-    return spark.read.schema(schema).parquet(*paths)
-
-
-def newest_per_record(rows: DataFrame) -> DataFrame:
-    """One row per record id: the greatest ``loaded_at`` (rows must carry ``bucket``).
-
-    Rows are first placed by bucket - the layout they are written in - and the
-    per-record reduction then reuses that placement instead of shuffling again.
-    """
-    cols = [c for c in rows.columns if c not in ("bucket",)]
-    return (rows.repartition("bucket").groupBy("bucket", "record_id")
-            .agg(F.max_by(F.struct(*[F.col(c) for c in cols]), F.col("loaded_at")).alias("_r"))
-            .select("bucket", *[F.col(f"_r.{c}").alias(c) for c in cols]))
-
-
-def merge_batch(deliveries: DataFrame, root: str, batch_id: int, buckets: int = DEFAULT_BUCKETS) -> None:
-    """Merge one batch of raw deliveries into the table at ``root`` (idempotent per batch id)."""
+def merge_batch(deliveries: DataFrame, root: str, batch_id: int, compact_every: int = COMPACT_EVERY) -> None:
+    """Append one batch of raw deliveries to the table at ``root`` (idempotent per batch id)."""
     spark = deliveries.sparkSession
-    new = clean_records(classify_records(latest_deliveries(deliveries)))
-    new = new.select(*STORED_COLUMNS).withColumn("bucket", bucket_of("record_id", buckets)).persist()
-    try:
-        touched = sorted(r[0] for r in new.select("bucket").distinct().collect())  # at most ``buckets``
-        if not touched:
-            return
-        versions = committed_versions(spark, root, before=batch_id)
-        stored_schema = new.drop("bucket").schema
-        old = _read_buckets(spark, root, versions, touched, stored_schema)
-        rows = new if old is None else new.unionByName(old.withColumn("bucket", bucket_of("record_id", buckets)))
-        merged = newest_per_record(rows)
-        merged.write.mode("overwrite").partitionBy("bucket").parquet(f"{root}/batch={batch_id}")
-    finally:
-        new.unpersist()
-
-
-def current_table(spark: SparkSession, root: str, schema) -> DataFrame:
-    """The stored table: every bucket at its newest committed version (``STORED_COLUMNS``)."""
-    versions = committed_versions(spark, root)
-    stored = _read_buckets(spark, root, versions, sorted(versions), schema)
-    if stored is None:
-        return spark.createDataFrame([], schema)
-    return stored.select(*STORED_COLUMNS)
+    new = clean_records(classify_records(latest_deliveries(deliveries))).select(*STORED_COLUMNS)
+    new.write.mode("overwrite").parquet(f"{root}/deltas/batch={batch_id}")
+    turn, rest = divmod(batch_id + 1, compact_every)
+    if rest == 0:
+        # A replayed batch may find its own copy in the slot that it is about to overwrite.
+        whole = current_table(spark, root, new.schema, before=batch_id)
+        whole = whole.unionByName(spark.read.schema(new.schema).parquet(f"{root}/deltas/batch={batch_id}"))
+        (latest_deliveries(whole, "record_id", "loaded_at").withColumn("upto", F.lit(batch_id))
+         .write.mode("overwrite").partitionBy("upto").parquet(f"{root}/copy-{turn % 2}"))
 
 
 def accepted_flights(stored: DataFrame) -> DataFrame:
@@ -121,12 +86,13 @@ def quarantined(stored: DataFrame) -> DataFrame:
     return stored.filter(F.col("reject_reason").isNotNull())
 
 
-def start_upserts(deliveries: DataFrame, location: str, buckets: int = DEFAULT_BUCKETS, available_now: bool = True):
+def start_upserts(deliveries: DataFrame, location: str, compact_every: int = COMPACT_EVERY,
+                  available_now: bool = True):
     """Start merging a delivery stream into ``location``/table; progress in ``location``/checkpoint."""
     root = f"{location}/table"
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        merge_batch(batch, root, batch_id, buckets)
+        merge_batch(batch, root, batch_id, compact_every)
 
     writer = deliveries.writeStream.foreachBatch(merge).option("checkpointLocation", f"{location}/checkpoint")
     if available_now:

@@ -24,7 +24,7 @@ def spark():
         "spark.sql.shuffle.partitions": "4",
         "spark.default.parallelism": "4",
         "spark.checkpoint.dir": work + "/checkpoints",
-        "flightops.output.dir": work + "/out",
+        "spark.flightops.output.dir": work + "/out",
         "spark.driver.memory": "4g",
     })
     session.sparkContext.setLogLevel("ERROR")

@@ -46,10 +46,10 @@ def test_upserts_survive_restart_and_reordering(spark, odd_folder, stream_dirs):
     # Newest deliveries first, so corrections arrive before what they correct.
     files = split_table(spark, odd_folder, "flight_legs", src, 6, F.col("LOADED_AT").desc())
     land(files[:3], src, "flight_legs")
-    first = streams.stream_ontime_upserts(spark, src, max_files_per_trigger=1, location=loc, buckets=8)
+    first = streams.stream_ontime_upserts(spark, src, max_files_per_trigger=1, location=loc, compact_every=2)
     assert first.count() > 0
     land(files[3:], src, "flight_legs")
-    after = streams.stream_ontime_upserts(spark, src, max_files_per_trigger=2, location=loc, buckets=8)
+    after = streams.stream_ontime_upserts(spark, src, max_files_per_trigger=2, location=loc, compact_every=3)
     expected = flights.ingest_ontime_records(spark, odd_folder).select(*streams.UPSERT_COLUMNS)
     same_rows(after, expected)
 
@@ -58,27 +58,37 @@ def test_replayed_batch_changes_nothing(spark, odd_folder, tmp_path):
     raw = read_table(spark, odd_folder, "flight_legs")
     root = str(tmp_path / "table")
     halves = raw.randomSplit([0.5, 0.5], seed=7)
-    upserts.merge_batch(halves[0], root, 0, buckets=4)
-    upserts.merge_batch(halves[1], root, 1, buckets=4)
-    upserts.merge_batch(halves[1], root, 1, buckets=4)  # replay of the last batch
-    upserts.merge_batch(halves[0], root, 2, buckets=4)  # an old batch delivered again
+    upserts.merge_batch(halves[0], root, 0, compact_every=2)
+    upserts.merge_batch(halves[1], root, 1, compact_every=2)
+    upserts.merge_batch(halves[1], root, 1, compact_every=2)  # replay of the last batch
+    upserts.merge_batch(halves[0], root, 2, compact_every=2)  # an old batch delivered again
     stored = upserts.current_table(spark, root, upserts.stored_schema_of(raw))
     assert stored.groupBy("record_id").count().filter("count > 1").isEmpty()
     expected = flights.ingest_ontime_records(spark, odd_folder)
     same_rows(upserts.accepted_flights(stored), expected)
 
 
+def test_small_batch_writes_only_its_rows(spark, small_folder, tmp_path):
+    raw = read_table(spark, small_folder, "flight_legs")
+    root = str(tmp_path / "table")
+    upserts.merge_batch(raw, root, 0)
+    upserts.merge_batch(raw.limit(5), root, 1)
+    assert spark.read.parquet(f"{root}/deltas/batch=1").count() <= 5
+    assert upserts.current_table(spark, root, upserts.stored_schema_of(raw)).count() == \
+        raw.select("RECORD_ID").distinct().count()
+
+
 def test_rejected_newer_delivery_withdraws_record(spark, small_folder, tmp_path):
     raw = read_table(spark, small_folder, "flight_legs")
-    one = raw.filter(F.col("FL_DATE").isNotNull()).limit(1)
+    one = raw.filter(F.col("FL_DATE").isNull() & F.col("YEAR").isNotNull()).orderBy("RECORD_ID").limit(1)
     root = str(tmp_path / "table")
-    upserts.merge_batch(one, root, 0, buckets=2)
+    upserts.merge_batch(one, root, 0)
     schema = upserts.stored_schema_of(raw)
-    assert upserts.accepted_flights(upserts.current_table(spark, root, schema)).count() in (0, 1)
+    assert upserts.accepted_flights(upserts.current_table(spark, root, schema)).count() == 1
     # Made-up correction: same record, later delivery, a date that contradicts its parts.
     bad = one.withColumn("LOADED_AT", F.col("LOADED_AT") + F.expr("INTERVAL 1 DAY")).withColumn(
         "FL_DATE", F.lit("1999-01-01"))
-    upserts.merge_batch(bad, root, 1, buckets=2)
+    upserts.merge_batch(bad, root, 1)
     stored = upserts.current_table(spark, root, schema)
     assert upserts.accepted_flights(stored).isEmpty()
     assert upserts.quarantined(stored).count() == 1
