@@ -105,7 +105,7 @@ LATEST_COLUMNS = ["row_id", "airline", "route", "fl_date", "arr_delay", "dep_del
 
 def latest_per_series(spark: SparkSession, folder: str) -> DataFrame:
     """Each series' last history row."""
-    return sr.latest_per_series(load_series(spark, folder).select(*LATEST_COLUMNS))
+    return sr.latest_per_series(load_series(spark, folder).select(*LATEST_COLUMNS)).select(*LATEST_COLUMNS)
 
 
 def scheduled_rows(spark: SparkSession, folder: str) -> DataFrame:
