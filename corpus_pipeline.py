@@ -18,6 +18,7 @@ from flightops.llm.near_duplicates import near_duplicate_groups
 from flightops.llm.packing import pack_documents
 from flightops.llm.passages import without_repeats
 from flightops.llm.toxicity import fit_toxicity, toxicity
+from flightops.operators.joins import join_null_safe
 from flightops.session import shared_folder, table_path
 
 # A document is dropped only if it is more likely toxic than not.
@@ -58,10 +59,18 @@ def drop_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) ->
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Repeat or leave out documents so that the sources weigh 3, 1 and 2 in turn."""
-    mix = mix_sources(docs, [3, 1, 2], 1.5).groupBy("doc_id").agg(F.max("copies").cast("int").alias("copies"))
-    return (docs.join(mix.where("copies > 0"), "doc_id").withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies"))))
-            .select(docs.columns))
+    """Repeat or leave out documents so that the sources weigh 3, 1 and 2 in turn.
+
+    Documents without an id are told apart by their content; equal ones are taken once, with the copies of all.
+    """
+    content = F.when(F.col("doc_id").isNull(), F.xxhash64(*docs.columns))
+    keyed = docs.withColumn("content", content)
+    mix = (mix_sources(keyed.select(F.struct("doc_id", "content").alias("doc_id"), "source", "text"), [3, 1, 2], 1.5)
+           .select("doc_id.*", "copies").groupBy("doc_id", "content")
+           .agg(F.when(F.col("doc_id").isNull(), F.sum("copies")).otherwise(F.max("copies")).cast("int").alias("copies")))
+    each = keyed.where("doc_id is not null").unionByName(keyed.where("doc_id is null").dropDuplicates())
+    return (join_null_safe(each, mix.where("copies > 0"), ["doc_id", "content"])
+            .withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies")))).select(docs.columns))
 
 
 def pack(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -11,6 +11,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from flightops.llm import mixing, near_duplicates, shards, suffixes
 from flightops.llm.chats import render_chats
 from flightops.llm.fingerprints import fingerprint, likeness
@@ -111,6 +112,16 @@ def test_mix_meets_targets(docs):
         assert all(0 <= r.copies <= 2 for r in own)
 
 
+def test_mixed_corpus_keeps_documents_without_id(spark):
+    # Every second document has no id; of those, some are equal.
+    rows = [(None if i % 2 else i, "ab"[i % 4 > 1], f"w{i % 60} " * (i % 60 % 7 + 1)) for i in range(240)]
+    docs = spark.createDataFrame(rows, "doc_id long, source string, text string")
+    mixed = corpus_pipeline.mix_to_weights(spark, docs, "").collect()
+    assert {r.text for r in mixed if r.doc_id is None} <= {text for i, _, text in rows if i is None}
+    for row in mixing.mix_sources(docs, [3, 1, 2], 1.5).select("source", "target").distinct().collect():
+        assert abs(sum(len(r.text.split()) for r in mixed if r.source == row.source) - row.target) <= 0.02 * row.target + 5
+
+
 def test_rates_meet_two_constraints_at_once(spark):
     groups = spark.createDataFrame([("x", "p", 100), ("x", "q", 50), ("y", "p", 80), ("y", "q", 120)], "a string, b string, size long")
     targets = {"a": spark.createDataFrame([("x", 120.0), ("y", 150.0)], "a string, target double"),
