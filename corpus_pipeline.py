@@ -17,12 +17,10 @@ from flightops.llm.mixing import mix_sources
 from flightops.llm.near_duplicates import near_duplicate_groups
 from flightops.llm.packing import pack_documents
 from flightops.llm.passages import without_repeats
-from flightops.llm.toxicity import fit_toxicity, toxicity
+from flightops.llm.toxicity import FLAGGED, fit_toxicity, toxicity
 from flightops.operators.joins import join_null_safe
 from flightops.session import shared_folder, table_path
 
-# A document is dropped only if it is more likely toxic than not.
-TOXIC = 0.5
 # At most 8 MB of document ids are sent to every executor; more are joined by a shuffle.
 BROADCAST_IDS = 1_000_000
 
@@ -31,7 +29,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that the toxicity model, fitted on the labelled ones, finds toxic."""
     labels = spark.read.parquet(table_path(folder, "labels")).select("doc_id", "toxic")
     model = fit_toxicity(docs.select("doc_id", "text").join(labels, "doc_id"))
-    return docs.where(toxicity("text", model) < TOXIC)
+    return docs.where(toxicity("text", model) < FLAGGED)
 
 
 def small(ids: DataFrame) -> DataFrame:

@@ -179,6 +179,14 @@ def test_toxicity_on_unseen_texts(spark):
     assert np.mean([(r.s >= 0.5) == r.toxic for r in unseen]) > 0.9 and all(0 <= r.s <= 1 for r in unseen)
 
 
+def test_pipeline_drops_all_that_is_flagged(spark, tmp_path, monkeypatch):
+    # The texts are made up: each stands for its own score.
+    docs = spark.createDataFrame([(1, "0.1"), (2, "0.29"), (3, "0.3"), (4, "0.45"), (5, "0.9")], "doc_id long, text string")
+    docs.selectExpr("doc_id", "0 as toxic").write.parquet(str(tmp_path / "labels.parquet"))
+    monkeypatch.setattr(corpus_pipeline, "toxicity", lambda text, model: F.col(text).cast("double"))
+    assert {r.doc_id for r in corpus_pipeline.drop_toxic(spark, docs, str(tmp_path)).collect()} == {1, 2}
+
+
 def test_empty_tables(spark):
     docs = spark.createDataFrame([], "doc_id long, text string, source string")
     for result in (without_repeats(docs), suffixes.without_earlier_strings(docs), near_duplicates.near_duplicate_groups(docs),
