@@ -103,14 +103,17 @@ class ToxicityModel:
 
 
 def fit_toxicity(labelled: DataFrame, sample: int = SAMPLE_DOCUMENTS) -> ToxicityModel:
-    """Fit on ``labelled`` (``text``, ``toxic`` 0 or 1), of which at most ``sample`` rows are taken, by hash.
+    """Fit on ``labelled`` (``text``, ``toxic`` 0 or 1), of which at most ``sample`` different rows are taken, by hash.
 
-    Two thirds train the dictionaries, the rest calibrates. If only one label occurs, every text scores its share.
+    Copies count once, so a text with many can't crowd out the others. Two thirds train the dictionaries, the rest calibrates. If only one label occurs, every text scores its share.
     """
-    rows = (labelled.where("toxic is not null").select("text", F.col("toxic").cast("int"))
-            .orderBy(F.xxhash64("text"), "text", "toxic").limit(sample).collect())
-    texts, labels = [r[0] for r in rows], np.array([r[1] for r in rows], float)
-    seen = np.arange(len(rows)) % 3 > 0
+    known = labelled.where("toxic is not null").select(F.xxhash64("text").alias("hash"), F.col("toxic").cast("int").alias("toxic"), "text")
+    # Only hashes are moved to find the rows to take.
+    taken = known.select("hash", "toxic").distinct().orderBy("hash", "toxic").limit(sample)
+    rows = known.join(F.broadcast(taken), ["hash", "toxic"]).distinct().orderBy("hash", "text", "toxic").collect()
+    texts, labels = [r.text for r in rows], np.array([r.toxic for r in rows], float)
+    # A text with both labels is on one side only.
+    seen = np.cumsum([i > 0 and texts[i] != texts[i - 1] for i in range(len(texts))]) % 3 > 0
     words = [{_bare(w) for w in WORD.findall(_lower(t))} if s else set() for t, s in zip(texts, seen)]
     counts = [Counter(), Counter()]
     for own, label in zip(words, labels):

@@ -179,6 +179,17 @@ def test_toxicity_on_unseen_texts(spark):
     assert np.mean([(r.s >= 0.5) == r.toxic for r in unseen]) > 0.9 and all(0 <= r.s <= 1 for r in unseen)
 
 
+def test_copies_do_not_crowd_the_toxicity_sample(spark):
+    # "grumblefrotz" is made up and stands for abuse.
+    table = spark.createDataFrame([("grumblefrotz " * (i % 3 == 0) + f"and other plain words with number {i}", int(i % 3 == 0))
+                                   for i in range(300)], "text string, toxic int")
+    first = table.orderBy(F.xxhash64("text")).limit(1)
+    copies = first.withColumn("copy", F.explode(F.sequence(F.lit(1), F.lit(500)))).drop("copy")
+    toxic, plain = fit_toxicity(table.unionByName(copies), 300).score(
+        ["grumblefrotz and other plain words with number 1000", "and other plain words with number 1000"])
+    assert toxic > 0.5 > plain
+
+
 def test_pipeline_drops_all_that_is_flagged(spark, tmp_path, monkeypatch):
     # The texts are made up: each stands for its own score.
     docs = spark.createDataFrame([(1, "0.1"), (2, "0.29"), (3, "0.3"), (4, "0.45"), (5, "0.9")], "doc_id long, text string")
