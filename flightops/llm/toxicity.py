@@ -1,6 +1,6 @@
 """Tell toxic from ordinary texts by how well each kind's dictionary compresses them.
 
-Two zstandard dictionaries are trained: one on ordinary text, one on what sets toxic text apart. Every
+Two zstandard dictionaries are trained, one on windows of ordinary texts, one on windows of toxic ones. Every
 window of a text is compressed with the ordinary one alone and with both; the bytes that the toxic one
 saves show toxic wording. A logistic curve, fitted on texts the dictionaries haven't seen, turns the
 counts of saved bytes into a score.
@@ -8,7 +8,6 @@ counts of saved bytes into a score.
 
 from __future__ import annotations
 
-import re
 from collections import Counter
 from functools import cached_property
 from math import log
@@ -21,24 +20,25 @@ from pyspark.sql import functions as F
 
 from flightops.session import table_path
 
+# Fitting takes this many labelled texts, and from each at most so many evenly spread windows by its label.
 SAMPLE_DOCUMENTS = 9000
-WINDOW_BYTES, WINDOW_STEP = 64, 48
-ORDINARY_BYTES, TOXIC_BYTES = 96 << 10, 8 << 10
-WORDS_PER_SAMPLE = 8
-TOXIC_ODDS, ORDINARY_ODDS = 4.0, 1.0
+SAMPLE_WINDOWS = (24, 150)
+WINDOW_BYTES, WINDOW_STEP, SAMPLE_STEP = 64, 48, (64, 32)
+DICTIONARY_BYTES = (96 << 10, 32 << 10)
 MOST_SAVED = 12
 FLAGGED = 0.3
-WORD = re.compile(rb"[^\x20\x09-\x0D]+")
-
-
-def _bare(word: bytes) -> bytes:
-    return word.strip(b".,!?;:")
 
 
 def _lower(text: str | None) -> bytes:
     return (text or "").lower().encode()
 
 
+def sample_windows(text: str | None, toxic: int) -> list[bytes]:
+    data, step = _lower(text), SAMPLE_STEP[toxic]
+    starts = range(0, max(1, len(data) - WINDOW_BYTES + step), step)
+    return [data[i:i + WINDOW_BYTES] for i in starts[::-(-len(starts) // SAMPLE_WINDOWS[toxic])]]
+
+
 def dictionary(samples: list[bytes], size: int) -> bytes:
     """A trained dictionary; of samples too few to train on, the text itself."""
     text = b"".join(samples)
@@ -84,11 +84,10 @@ class ToxicityModel:
                 counts[min(size, MOST_SAVED) - 1] += n
         return np.concatenate([np.log1p(counts), counts / len(starts), [log(len(starts))]])
 
-    def calibrate(self, texts: list[str | None], labels: np.ndarray) -> None:
+    def calibrate(self, features: np.ndarray, labels: np.ndarray) -> None:
         """Fit the logistic curve (with a small ridge penalty) by Newton steps."""
-        rows = np.array([self.features(text) for text in texts])
-        self.mean, self.scale = rows.mean(axis=0), rows.std(axis=0) + 1e-9
-        rows = np.column_stack([np.ones(len(rows)), (rows - self.mean) / self.scale])
+        self.mean, self.scale = features.mean(axis=0), features.std(axis=0) + 1e-9
+        rows = np.column_stack([np.ones(len(features)), (features - self.mean) / self.scale])
         self.weights = np.zeros(rows.shape[1])
         for _ in range(15):
             chance = 1 / (1 + np.exp(-rows @ self.weights))
@@ -102,45 +101,44 @@ class ToxicityModel:
         return 1 / (1 + np.exp(-(self.weights[0] + rows @ self.weights[1:])))
 
 
-def fit_toxicity(labelled: DataFrame, sample: int = SAMPLE_DOCUMENTS) -> ToxicityModel:
-    """Fit on ``labelled`` (``text``, ``toxic`` 0 or 1), of which at most ``sample`` different rows are taken, by hash.
+def fit_toxicity(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE_DOCUMENTS) -> ToxicityModel:
+    """Fit on ``docs`` (``doc_id``, ``text``) that ``labels`` (``doc_id``, ``toxic`` 0 or 1) marks.
 
-    Copies count once, so a text with many can't crowd out the others. Two thirds train the dictionaries, the rest calibrates. If only one label occurs, every text scores its share.
+    At most ``sample`` different texts are taken, by hash, so copies can't crowd out others. Only ids and hashes
+    move to choose them. Two thirds give windows to the dictionaries; of the others only features reach the
+    driver, to calibrate the score. If only one label occurs, every text scores its share.
     """
-    known = labelled.where("toxic is not null").select(F.xxhash64("text").alias("hash"), F.col("toxic").cast("int").alias("toxic"), "text")
-    # Only hashes are moved to find the rows to take.
-    taken = known.select("hash", "toxic").distinct().orderBy("hash", "toxic").limit(sample)
-    rows = known.join(F.broadcast(taken), ["hash", "toxic"]).distinct().orderBy("hash", "text", "toxic").collect()
-    texts, labels = [r.text for r in rows], np.array([r.toxic for r in rows], float)
-    # A text with both labels is on one side only.
-    seen = np.cumsum([i > 0 and texts[i] != texts[i - 1] for i in range(len(texts))]) % 3 > 0
-    words = [{_bare(w) for w in WORD.findall(_lower(t))} if s else set() for t, s in zip(texts, seen)]
-    counts = [Counter(), Counter()]
-    for own, label in zip(words, labels):
-        counts[int(label)].update(own)
-    total = [(seen & (labels == kind)).sum() for kind in (0, 1)]
-    if min(total) == 0 or len(set(labels[~seen])) < 2:
-        model = ToxicityModel(b"", b"")
-        model.mean = np.array([labels.mean() if len(labels) else 0.0])
+    hashed = docs.select("doc_id", F.xxhash64("text").alias("hash"))
+    known = hashed.join(labels.where("toxic is not null").select("doc_id", F.col("toxic").cast("int").alias("toxic")), "doc_id")
+    chosen = known.groupBy("hash", "toxic").agg(F.min("doc_id").alias("doc_id")).orderBy("hash", "toxic").limit(sample).collect()
+    rows = docs.sparkSession.createDataFrame(chosen, known.select("hash", "toxic", "doc_id").schema)
+    texts = docs.select("doc_id", "text", F.xxhash64("text").alias("hash")).join(
+        F.broadcast(rows), ["doc_id", "hash"]).dropDuplicates(["hash", "toxic"])
+    # By hash, so a text with both labels is on one side only.
+    spared = F.pmod("hash", F.lit(3)) == 0
+
+    @F.arrow_udf("array<binary>")
+    def windows(text: pa.Array, toxic: pa.Array) -> pa.Array:
+        return pa.array(map(sample_windows, text.to_pylist(), toxic.to_pylist()), pa.list_(pa.binary()))
+
+    samples: list[list[bytes]] = [[], []]
+    for row in texts.where(~spared).select("hash", "toxic", windows("text", "toxic").alias("windows")).orderBy("hash").collect():
+        samples[row.toxic] += map(bytes, row.windows)
+    labelled = [row.toxic for row in chosen]
+    model = ToxicityModel(b"", b"")
+    model.mean = np.array([np.mean(labelled) if labelled else 0.0])
+    if not all(samples) or len({row.toxic for row in chosen if row.hash % 3 == 0}) < 2:
         return model
-    odds = {w: log((counts[1][w] + 0.5) / (total[1] + 1)) - log((counts[0][w] + 0.5) / (total[0] + 1))
-            for w in counts[0].keys() | counts[1].keys() if counts[0][w] + counts[1][w] >= 3}
-    most = max(odds.values(), default=0.0)
-    least = min(TOXIC_ODDS, 0.7 * most)
+    ordinary = samples[0][::len(samples[0]) // 45_000 + 1]
+    fitted = ToxicityModel(dictionary(ordinary, DICTIONARY_BYTES[0]), dictionary(samples[1], DICTIONARY_BYTES[1]))
 
-    def samples(kind: int) -> list[bytes]:
-        found = []
-        for text, own, label in zip(texts, words, labels):
-            if own and label == kind:
-                kept = [w for w in WORD.findall(_lower(text)) if (o := odds.get(_bare(w))) is not None
-                        and (o > least if kind else o < ORDINARY_ODDS)]
-                found += [b" " + b" ".join(kept[i:i + WORDS_PER_SAMPLE]) + b" " for i in range(0, len(kept), WORDS_PER_SAMPLE)]
-        return found
+    @F.arrow_udf("array<double>")
+    def features(text: pa.Array) -> pa.Array:
+        return pa.array([fitted.features(t) for t in text.to_pylist()], pa.list_(pa.float64()))
 
-    ordinary = samples(0)
-    model = ToxicityModel(dictionary(ordinary[::len(ordinary) // 45_000 + 1], ORDINARY_BYTES), dictionary(samples(1), TOXIC_BYTES))
-    model.calibrate([t for t, s in zip(texts, seen) if not s], labels[~seen])
-    return model
+    found = texts.where(spared).select("hash", "toxic", features("text").alias("features")).orderBy("hash", "toxic").collect()
+    fitted.calibrate(np.array([row.features for row in found]), np.array([row.toxic for row in found], float))
+    return fitted
 
 
 def toxicity(text: Column | str, model: ToxicityModel) -> Column:
@@ -157,6 +155,6 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     docs = spark.read.parquet(table_path(folder, "documents")).select("doc_id", "text")
     held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
     labels = spark.read.parquet(table_path(folder, "labels")).select("doc_id", "toxic")
-    model = fit_toxicity(docs.where(~held_out).join(labels, "doc_id"))
+    model = fit_toxicity(docs.where(~held_out), labels)
     return (docs.select("doc_id", held_out.alias("held_out"), toxicity("text", model).alias("score"))
             .withColumn("predicted", (F.col("score") >= FLAGGED).cast("int")))

@@ -9,6 +9,7 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 import corpus_pipeline
@@ -24,6 +25,12 @@ from flightops.llm.toxicity import fit_toxicity, toxicity
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
 
+def fit_labelled(table, *sample):
+    """Fit on a table of ``text`` and ``toxic``."""
+    rows = table.withColumn("doc_id", F.row_number().over(Window.orderBy("text", "toxic"))).persist()
+    return fit_toxicity(rows.select("doc_id", "text"), rows.select("doc_id", "toxic"), *sample)
+
+
 def invented_texts() -> list[tuple[int, str | None, str | None]]:
     """Random words; some texts are copies, share a passage, or are null, empty, blank, tiny or long."""
     rng = random.Random(5)
@@ -174,7 +181,7 @@ def test_toxicity_on_unseen_texts(spark):
 
     rows = [(text(i % 5 == 0), int(i % 5 == 0)) for i in range(900)]
     table = spark.createDataFrame(rows, "text string, toxic int")
-    model = fit_toxicity(table.limit(600))
+    model = fit_labelled(table.limit(600))
     unseen = spark.createDataFrame(rows[600:] + [(None, 0), ("", 0)], "text string, toxic int").select("toxic", toxicity("text", model).alias("s")).collect()
     assert np.mean([(r.s >= 0.5) == r.toxic for r in unseen]) > 0.9 and all(0 <= r.s <= 1 for r in unseen)
 
@@ -185,7 +192,7 @@ def test_copies_do_not_crowd_the_toxicity_sample(spark):
                                    for i in range(300)], "text string, toxic int")
     first = table.orderBy(F.xxhash64("text")).limit(1)
     copies = first.withColumn("copy", F.explode(F.sequence(F.lit(1), F.lit(500)))).drop("copy")
-    toxic, plain = fit_toxicity(table.unionByName(copies), 300).score(
+    toxic, plain = fit_labelled(table.unionByName(copies), 300).score(
         ["grumblefrotz and other plain words with number 1000", "and other plain words with number 1000"])
     assert toxic > 0.5 > plain
 
@@ -205,4 +212,4 @@ def test_empty_tables(spark):
         assert result.count() == 0
     none = spark.createDataFrame([], "vec_id long, embedding array<float>")
     assert nearest_neighbours(none, none, 5).count() == 0
-    assert fit_toxicity(spark.createDataFrame([], "text string, toxic int")).score(["a"]) == [0.0]
+    assert fit_labelled(spark.createDataFrame([], "text string, toxic int")).score(["a"]) == [0.0]
