@@ -28,7 +28,7 @@ BROADCAST_IDS = 1_000_000
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that the toxicity model, fitted on the labelled ones, finds toxic."""
     labels = spark.read.parquet(table_path(folder, "labels")).select("doc_id", "toxic")
-    model = fit_toxicity(docs.select("doc_id", "text").join(labels, "doc_id"))
+    model = fit_toxicity(docs.select("doc_id", "text"), labels)
     return docs.where(toxicity("text", model) < FLAGGED)
 
 
