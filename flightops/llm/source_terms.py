@@ -12,6 +12,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -20,7 +21,7 @@ from flightops.session import table_path
 
 MIN_DOCUMENTS = 30
 TOP_TERMS = 50
-SHARD_BYTES = 8 << 20
+SHARD_BYTES = 4 << 20
 TERMS_PER_BLOCK = 2000
 SCALE, SMOOTHING = 1_000_000_000, 5
 # Terms are runs of ASCII letters and of bytes outside ASCII.
@@ -101,15 +102,12 @@ def shard_counts(table: pa.Table) -> pa.RecordBatch:
 def term_counts(docs: DataFrame) -> DataFrame:
     """``documents`` and ``count`` of each term by ``lang`` and ``source``; the empty term stands for the pair itself."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, size = [], 0
         for batch in batches:
-            held.append(batch)
-            size += batch.nbytes
-            if size >= SHARD_BYTES:
-                yield shard_counts(pa.Table.from_batches(held))
-                held, size = [], 0
-        if held:
-            yield shard_counts(pa.Table.from_batches(held))
+            sizes = np.cumsum(np.asarray(pa.compute.binary_length(batch.column("text"))), dtype=np.int64)
+            cuts = np.searchsorted(sizes, np.arange(SHARD_BYTES, sizes[-1] if len(sizes) else 0, SHARD_BYTES), side="right")
+            for start, end in zip([0, *cuts], [*cuts, len(batch)]):
+                if start < end:
+                    yield shard_counts(pa.Table.from_batches([batch.slice(start, end - start)]))
 
     columns = [F.coalesce(c, F.lit("")).alias(c) for c in ("text", "lang", "source")]
     return (docs.select(*columns).mapInArrow(count, COUNT_SCHEMA).groupBy("lang", "source", "term")
