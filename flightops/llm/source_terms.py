@@ -1,5 +1,9 @@
 """Compare how sources of one language use words: which sources differ most, and by which terms.
 
+Most words are too rare to count. A first pass adds up documents per slot of a table of fixed size, where
+words share slots by hash; a word in a slot with too few documents is too rare itself and is left out of
+the second pass.
+
 Each task keeps its documents' bytes in one buffer and sorts pointers to the word starts, eight bytes of
 the words at a time: only words still equal are compared further. Equal words then lie in runs, whose
 lengths and numbers of documents are sent on, so a word costs one row per task and source, however often
@@ -8,6 +12,7 @@ it occurs. Sums over tasks give the counts, and all further arithmetic is exact.
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -16,12 +21,13 @@ import pyarrow.compute
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from flightops.llm.texts import LOWER, text_bytes
+from flightops.llm.texts import BYTE_VALUES, LOWER, Runs, mixed, text_bytes
 from flightops.session import table_path
 
 MIN_DOCUMENTS = 30
 TOP_TERMS = 50
 SHARD_BYTES = 4 << 20
+SLOT_BITS, PART_SLOTS = 24, 1 << 16
 TERMS_PER_BLOCK = 2000
 SCALE, SMOOTHING = 1_000_000_000, 5
 # Terms are runs of ASCII letters and of bytes outside ASCII.
@@ -70,47 +76,102 @@ def sorted_pointers(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, grou
     return order, np.flatnonzero(new)
 
 
-def shard_counts(table: pa.Table) -> pa.RecordBatch:
-    """Documents and occurrences of each term by language and source; every pair of these has a row without a term too."""
-    pairs = pa.StructArray.from_arrays([table[c].combine_chunks() for c in ("lang", "source")], ["lang", "source"])
-    names: dict[tuple, int] = {}
-    group = np.array([names.setdefault((p["lang"], p["source"]), len(names)) for p in pairs.to_pylist()], np.int64)
-    data, offsets = text_bytes(table["text"])
-    data = LOWER[data]
-    starts, ends = term_starts(data, offsets)
-    document = np.searchsorted(offsets, starts, side="right") - 1
-    order, first = sorted_pointers(data, starts, ends, group[document])
-    documents = document[order]
-    new_document = np.append(True, documents[1:] != documents[:-1])[:len(order)]
-    new_document[first] = True
-    counts = np.diff(np.append(first, len(order)))
-    spread = np.add.reduceat(new_document, first, dtype=np.int64) if len(first) else counts
-    lead = order[first]
-    sizes = ends[lead] - starts[lead]
-    places = np.repeat(starts[lead] - np.append(0, np.cumsum(sizes)[:-1])[:len(sizes)], sizes) + np.arange(sizes.sum())
-    text_ends = pa.array(np.append(0, np.cumsum(sizes)), pa.int32())
-    terms = pa.Array.from_buffers(pa.string(), len(lead), [None, text_ends.buffers()[1], pa.py_buffer(data[places])])
-    known, owner = list(names), group[document[lead]]
-    langs, sources = pa.array([n[0] for n in known], pa.string()), pa.array([n[1] for n in known], pa.string())
-    empty = pa.array([""] * len(known), pa.string())
-    return pa.RecordBatch.from_arrays([
-        pa.concat_arrays([langs.take(pa.array(owner)), langs]), pa.concat_arrays([sources.take(pa.array(owner)), sources]),
-        pa.concat_arrays([terms, empty]), pa.array(np.append(spread, np.zeros(len(known), np.int64))),
-        pa.array(np.append(counts, np.zeros(len(known), np.int64)))], schema=COUNT_ARROW)
-
-
-def term_counts(docs: DataFrame) -> DataFrame:
-    """``documents`` and ``count`` of each term by ``lang`` and ``source``; the empty term stands for the pair itself."""
+class SortedTerms:
+    """The terms of some documents: one pointer for each different term of a group, its documents and occurrences."""
+
+    def __init__(self, table: pa.Table, columns: list[str]):
+        names: dict[tuple, int] = {}
+        group = np.array([names.setdefault(key, len(names)) for key in zip(*[table[c].to_pylist() for c in columns])], np.int64)
+        self.names, (data, offsets) = list(names), text_bytes(table["text"])
+        self.data = LOWER[data]
+        starts, ends = term_starts(self.data, offsets)
+        document = np.searchsorted(offsets, starts, side="right") - 1
+        order, first = sorted_pointers(self.data, starts, ends, group[document])
+        documents = document[order]
+        new_document = np.append(True, documents[1:] != documents[:-1])[:len(order)]
+        new_document[first] = True
+        self.counts = np.diff(np.append(first, len(order)))
+        self.documents = np.add.reduceat(new_document, first, dtype=np.int64) if len(first) else self.counts
+        lead = order[first]
+        self.starts, self.ends, self.group = starts[lead], ends[lead], group[document[lead]]
+
+    def slots(self) -> np.ndarray:
+        """Each term's slot by its language (the group's first name) and bytes."""
+        langs = np.array([zlib.crc32(name[0].encode()) for name in self.names], np.uint64)
+        hashes = Runs(BYTE_VALUES[self.data]).between(self.starts, self.ends)
+        return (mixed(hashes ^ langs[self.group]) >> np.uint64(64 - SLOT_BITS)).astype(np.int64)
+
+    def keep(self, chosen: np.ndarray) -> None:
+        for name in ("counts", "documents", "starts", "ends", "group"):
+            setattr(self, name, getattr(self, name)[chosen])
+
+    def texts(self) -> pa.Array:
+        sizes = self.ends - self.starts
+        ends = np.append(0, np.cumsum(sizes))
+        places = np.repeat(self.starts - ends[:-1], sizes) + np.arange(ends[-1])
+        return pa.Array.from_buffers(pa.string(), len(sizes), [None, pa.array(ends, pa.int32()).buffers()[1],
+                                                               pa.py_buffer(self.data[places])])
+
+
+def slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """The batches' documents in tables of bounded text size (or one document)."""
+    for batch in batches:
+        sizes = np.cumsum(np.asarray(pa.compute.binary_length(batch.column("text"))), dtype=np.int64)
+        cuts = np.searchsorted(sizes, np.arange(SHARD_BYTES, sizes[-1] if len(sizes) else 0, SHARD_BYTES), side="right")
+        for start, end in zip([0, *cuts], [*cuts, len(batch)]):
+            if start < end:
+                yield pa.Table.from_batches([batch.slice(start, end - start)])
+
+
+def common_slots(docs: DataFrame, min_documents: int) -> np.ndarray:
+    """Which slots hold at least ``min_documents``; 2 MB as bits, whatever the input."""
+    def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table in slices(batches):
+            terms = SortedTerms(table, ["lang"])
+            slots = terms.slots()
+            order = np.argsort(slots, kind="stable")
+            part, low = np.divmod(slots[order], PART_SLOTS)
+            edges = [0, *(np.flatnonzero(part[1:] != part[:-1]) + 1), len(part)] if len(part) else [0]
+            low, documents = low.astype(np.uint16), terms.documents[order].astype(np.uint32)
+            yield pa.RecordBatch.from_arrays([
+                pa.array(part[edges[:-1]], pa.int32()), pa.array([low[a:b].tobytes() for a, b in zip(edges, edges[1:])], pa.binary()),
+                pa.array([documents[a:b].tobytes() for a, b in zip(edges, edges[1:])], pa.binary())], ["part", "slots", "documents"])
+
+    def add(table: pa.Table) -> pa.Table:
+        total = np.zeros(PART_SLOTS)
+        for slots, documents in zip(table["slots"], table["documents"]):
+            total += np.bincount(np.frombuffer(slots.as_py(), np.uint16), np.frombuffer(documents.as_py(), np.uint32), PART_SLOTS)
+        return pa.table({"part": table["part"][:1], "bits": pa.array([np.packbits(total >= min_documents).tobytes()], pa.binary())})
+
+    found = (docs.mapInArrow(spread, "part int, slots binary, documents binary").groupBy("part")
+             .applyInArrow(add, "part int, bits binary").collect())
+    common = np.zeros((1 << SLOT_BITS) // PART_SLOTS * (PART_SLOTS // 8), np.uint8).reshape(-1, PART_SLOTS // 8)
+    for row in found:
+        common[row.part] = np.frombuffer(row.bits, np.uint8)
+    return common.ravel()
+
+
+def term_counts(docs: DataFrame, min_documents: int) -> DataFrame:
+    """``documents`` and ``count`` of each term by ``lang`` and ``source``, without some of the terms in too few documents.
+
+    The empty term stands for the pair of language and source itself.
+    """
+    docs = docs.select(*[F.coalesce(c, F.lit("")).alias(c) for c in ("text", "lang", "source")])
+    common = common_slots(docs, min_documents)
+
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            sizes = np.cumsum(np.asarray(pa.compute.binary_length(batch.column("text"))), dtype=np.int64)
-            cuts = np.searchsorted(sizes, np.arange(SHARD_BYTES, sizes[-1] if len(sizes) else 0, SHARD_BYTES), side="right")
-            for start, end in zip([0, *cuts], [*cuts, len(batch)]):
-                if start < end:
-                    yield shard_counts(pa.Table.from_batches([batch.slice(start, end - start)]))
-
-    columns = [F.coalesce(c, F.lit("")).alias(c) for c in ("text", "lang", "source")]
-    return (docs.select(*columns).mapInArrow(count, COUNT_SCHEMA).groupBy("lang", "source", "term")
+        for table in slices(batches):
+            terms = SortedTerms(table, ["lang", "source"])
+            slots = terms.slots()
+            terms.keep(common[slots >> 3] >> (7 - (slots & 7)).astype(np.uint8) & 1 == 1)
+            owner, none = pa.array(terms.group), np.zeros(len(terms.names), np.int64)
+            names = [pa.array([name[i] for name in terms.names], pa.string()) for i in (0, 1)]
+            yield pa.RecordBatch.from_arrays([
+                *[pa.concat_arrays([n.take(owner), n]) for n in names],
+                pa.concat_arrays([terms.texts(), pa.array([""] * len(none), pa.string())]),
+                pa.array(np.append(terms.documents, none)), pa.array(np.append(terms.counts, none))], schema=COUNT_ARROW)
+
+    return (docs.mapInArrow(count, COUNT_SCHEMA).groupBy("lang", "source", "term")
             .agg(F.sum("documents").alias("documents"), F.sum("count").alias("count")))
 
 
@@ -131,7 +192,7 @@ def source_divergence(docs: DataFrame, min_documents: int = MIN_DOCUMENTS, top:
     * ``term``: ``item`` is a kept term with a greater share here than in the language; the difference. Only ``top``.
     """
     # Written once, as the steps below read it several times.
-    counts = term_counts(docs).checkpoint()
+    counts = term_counts(docs, min_documents).checkpoint()
     kept = (counts.filter("term != ''").groupBy("lang", "term").agg(F.sum("documents").alias("documents"), F.sum("count").alias("all"))
             .filter(F.col("documents") >= min_documents).drop("documents"))
     used = counts.join(kept, ["lang", "term"])
