@@ -88,6 +88,8 @@ def clock_hour(text: str) -> Column:
 def operations_workload(df: DataFrame) -> DataFrame:
     """Per day, scheduled arrival hour and advice block: rows that call for it, and their distinct flights."""
     require_columns(df, ["flight_id", "predicted_delay"], what="advice input")
+    df = df.withColumns({c: F.lit(None).cast(kind) for c, kind in (("date_of_flight", "date"), ("scheduled_arrival", "string"))
+                         if c not in df.columns})
     names = {"delayed": "delayed", "early": "early", **{f: f"_{f}" for f in FLAGS}}
     fired = F.array_compact(F.array(*[F.when(F.col(c), F.lit(n)) for n, c in names.items()]))
     block = F.explode(F.when(F.size(fired) == 0, F.array(F.lit("on_time"))).otherwise(fired))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import features, flights
-from ..session import run_folder
+from ..session import result_folder
 from ..sources.ontime import FLIGHT_COLUMNS, clean_ontime, cleaned_ontime
 from ..sources.sinks import write_parquet
 from ..sources.tables import read_table
@@ -26,7 +26,7 @@ def ingest_ontime_records(spark: SparkSession, folder: str, out: str | None = No
     returned as read back, its partition chosen by pruning.
     """
     cleaned = cleaned_ontime(read_table(spark, folder, "flight_legs"))
-    out = out or run_folder(spark, "ontime")
+    out = out or result_folder(spark, "ontime", folder)
     status = F.when(F.col("reject_reason").isNull(), "accepted").otherwise("quarantined")
     parts = {"status": status, "fl_year": F.year("fl_date"), "fl_month": F.month("fl_date")}
     rows = cleaned.withColumns(parts).hint("rebalance", "status", "fl_year", "fl_month")

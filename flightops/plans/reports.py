@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ..operators import operations, predictions
-from ..session import run_folder
+from ..session import result_folder
 from ..sources.sinks import read_csv, write_csv, write_json_lines
 from ..sources.tables import read_table
 
@@ -13,7 +13,7 @@ from ..sources.tables import read_table
 def cause_risk_labels(spark: SparkSession, folder: str) -> DataFrame:
     """Totals and LOW/MEDIUM/HIGH grades of every cause prediction, written as CSV and read back."""
     labels = predictions.cause_risk_labels(read_table(spark, folder, "cause_predictions"))
-    path = write_csv(labels, run_folder(spark, "cause_risk_labels"))
+    path = write_csv(labels, result_folder(spark, "cause_risk_labels", folder))
     return read_csv(spark, path, labels.schema)
 
 
@@ -27,7 +27,7 @@ def flight_report(spark: SparkSession, folder: str) -> DataFrame:
     """One nested report per aircraft, exported as JSON lines."""
     report = predictions.flight_report(read_table(spark, folder, "cause_predictions"),
                                        read_table(spark, folder, "cause_risks"))
-    path = write_json_lines(report, run_folder(spark, "flight_report"))
+    path = write_json_lines(report, result_folder(spark, "flight_report", folder))
     return spark.read.schema(report.schema).json(path)
 
 
@@ -44,7 +44,7 @@ def flight_status(spark: SparkSession, folder: str) -> DataFrame:
 def allocate_buffers(spark: SparkSession, folder: str) -> DataFrame:
     """Least schedule buffers per flight, written as CSV and read back."""
     buffers = operations.allocate_buffers(read_table(spark, folder, "ops_predictions"))
-    path = write_csv(buffers, run_folder(spark, "allocate_buffers"))
+    path = write_csv(buffers, result_folder(spark, "allocate_buffers", folder))
     return read_csv(spark, path, buffers.schema)
 
 

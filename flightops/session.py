@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 import tempfile
 import time
@@ -73,6 +74,11 @@ def run_folder(spark: SparkSession, name: str) -> str:
     return output_folder(spark, name, f"{stamp}-{uuid.uuid4().hex[:8]}")
 
 
+def result_folder(spark: SparkSession, name: str, tables: str) -> str:
+    """The one place of a job's result for the table folder ``tables``; a rerun replaces what is there."""
+    return output_folder(spark, name, hashlib.sha1(tables.rstrip("/").encode()).hexdigest()[:16])
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` exists; storage errors are raised, not taken for an absent path."""
     found = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
