@@ -23,8 +23,11 @@ from flightops.session import shared_folder, table_path
 NGRAM_WORDS = 5
 SIMILARITY = 80
 SPARE_FRAGMENTS = 3
+SMALL_SET = 64
 BLOCK_SETS = 512
 FRAGMENT_NGRAMS = 4096
+# Sets the keys of single n-grams apart from those of fragments.
+ONE_MEMBER = np.uint64(2**32 - 1)
 
 
 def ngram_sets(table: pa.Table, ngram: int) -> tuple[np.ndarray, np.ndarray]:
@@ -50,6 +53,12 @@ def fragment_keys(hashes: np.ndarray, offsets: np.ndarray, similarity: int) -> t
 
     Sets of similar size use the same number of fragments: that of their own size class and of the next
     smaller one. Sizes within ``similarity`` percent of each other are in the same or neighbouring classes.
+
+    Empty fragments give no key, so the differences of two similar sets may touch every fragment that holds
+    anything. Both sets then fill no more fragments than they may have differences. Such a set, up to
+    ``SMALL_SET`` members, also gives its first members as keys, as many as must hold one that both have.
+    In larger sets the differences would have to fall in that many fragments, one in each, by chance: under
+    one in 10^8.
     """
     sizes = np.diff(offsets)
     share = similarity / 100
@@ -70,6 +79,12 @@ def fragment_keys(hashes: np.ndarray, offsets: np.ndarray, similarity: int) -> t
             label = mixed((kind[starts].astype(np.uint64) << np.uint64(32)) + fragment[starts].astype(np.uint64))
             keys.append(mixed(np.add.reduceat(mixed(value), starts) + label))
             rows.append(row[starts])
+            filled = np.bincount(row[starts], minlength=len(sizes))
+            first = np.where(used & (filled <= apart) & (sizes <= SMALL_SET), sizes + similarity * -sizes // 100 + 1, 0)
+            early = np.flatnonzero(np.arange(len(hashes)) - np.repeat(offsets[:-1], sizes) < np.repeat(first, sizes))
+            owner = np.repeat(np.arange(len(sizes)), sizes)[early]
+            keys.append(mixed(mixed(hashes[early]) + (size_class[owner].astype(np.uint64) << np.uint64(32)) + ONE_MEMBER))
+            rows.append(owner)
     return np.concatenate([np.array([], np.uint64), *keys]), np.concatenate([np.array([], np.int64), *rows])
 
 
@@ -107,8 +122,7 @@ def near_duplicate_groups(docs: DataFrame, ngram: int = NGRAM_WORDS, similarity:
 
     Documents link when their n-gram sets have a Jaccard similarity of ``similarity`` percent or more; groups are
     what links connect, named by their smallest ``doc_id``. Texts without words link with nothing. Equal sets
-    are compared once. Two sets could only be missed if all their equal fragments were empty, which needs
-    several empty fragments beside the largest possible difference.
+    are compared once.
     """
     shared_folder(docs.sparkSession)
     shards = Shards(docs.select(docs["doc_id"].cast("long"), "text"))

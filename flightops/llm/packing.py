@@ -13,6 +13,7 @@ import json
 import os
 from collections import deque
 from collections.abc import Iterable, Iterator
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -76,6 +77,7 @@ class ByteTokenizer:
     def __init__(self, path: str):
         import tiktoken
 
+        self.path = path
         with open(path, encoding="utf-8") as file:
             spec = json.load(file)
         # The file writes the 188 printable bytes as themselves and the others as the characters from 256 on.
@@ -92,7 +94,20 @@ class ByteTokenizer:
             self.starts_word[i] = token[:1].isspace()
 
     def ids(self, text: str) -> list[int]:
-        return self.encoding.encode(text, allowed_special="all")
+        try:
+            return self.encoding.encode(text, allowed_special="all")
+        except ValueError:  # its pattern engine gives up on runs of about a million white-space characters
+            return self.whole_file.encode(text, add_special_tokens=False).ids
+
+    @cached_property
+    def whole_file(self):
+        """The file as its own library runs it, without truncation or padding."""
+        from tokenizers import Tokenizer
+
+        tokenizer = Tokenizer.from_file(self.path)
+        tokenizer.no_truncation()
+        tokenizer.no_padding()
+        return tokenizer
 
     def cut_places(self, ids: np.ndarray, gap: int = WORD_GAP) -> tuple[np.ndarray, np.ndarray]:
         """Where a document may be cut, as token positions with penalties; its end, at no penalty, comes last.

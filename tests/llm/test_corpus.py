@@ -17,7 +17,7 @@ from flightops.llm import mixing, near_duplicates, shards, suffixes
 from flightops.llm.chats import render_chats
 from flightops.llm.fingerprints import fingerprint, likeness
 from flightops.llm.neighbours import nearest_neighbours
-from flightops.llm.packing import pack_documents
+from flightops.llm.packing import ByteTokenizer, pack_documents
 from flightops.llm.passages import without_repeats
 from flightops.llm.token_counts import with_token_counts
 from flightops.llm.toxicity import fit_toxicity, toxicity
@@ -92,6 +92,24 @@ def test_near_duplicate_groups(docs, monkeypatch, ngram, similarity, block):
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in found} == {i: (len(sets[i]), group[i]) for i in sets}
 
 
+@pytest.mark.parametrize("similarity,common,apart", [(80, 4, (1, 0)), (80, 16, (2, 2)), (90, 9, (1, 0)), (90, 18, (1, 1))])
+def test_similar_sets_share_a_key(similarity, common, apart):
+    count, own = 100_000, common + apart[0]
+    members = np.random.default_rng(1).integers(0, 2**64, (count, own + apart[1]), np.uint64)
+    keys = []
+    for each in (members[:, :own], np.delete(members, np.s_[common:own], 1)):
+        found, rows = near_duplicates.fragment_keys(np.sort(each, 1).ravel(), np.arange(count + 1) * each.shape[1], similarity)
+        keys.append(set(zip(rows.tolist(), found.tolist())))
+    assert len({row for row, _ in keys[0] & keys[1]}) == count
+
+
+def test_packing_takes_a_long_run_of_spaces():
+    tokenizer = ByteTokenizer(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    end = tokenizer.ids("a  b.")[-2:]
+    ids = tokenizer.ids("a" + " " * 1_200_000 + "b.")
+    assert ids[-2:] == end and tokenizer.encoding.decode(ids) == "a" + " " * 1_200_000 + "b."
+
+
 def test_tokens_and_packing_follow_the_tokenizer(docs):
     from tokenizers import Tokenizer
     counting, packing = (os.path.join(os.environ["TOKENIZER_DIR"], f) for f in ("word_bpe_49k.json", "byte_bpe_50k.json"))
