@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.bands import clamp
+from .medians import median_values
 from .series import SERIES_KEYS
 
 # Delay factors in message order: (output name, history column).
@@ -48,14 +49,12 @@ def delay_thresholds(filled: DataFrame, history: DataFrame, k: float = 3.0, keys
 def factor_medians(history: DataFrame, approximate: bool = False, accuracy: int = 10000) -> DataFrame:
     """(factor, median) over all history rows.
 
-    Exact medians buffer value counts (bounded by distinct values); ``approximate`` uses
-    a quantile sketch whose rank error is at most rows / ``accuracy``.
+    ``approximate`` uses a quantile sketch whose rank error is at most rows / ``accuracy``.
     """
     if approximate:
-        aggs = [F.percentile_approx(src, 0.5, accuracy).cast("double").alias(name) for name, src in FACTORS]
+        wide = history.agg(*[F.percentile_approx(src, 0.5, accuracy).cast("double").alias(name) for name, src in FACTORS])
     else:
-        aggs = [F.median(src).alias(name) for name, src in FACTORS]
-    wide = history.agg(*aggs)
+        wide = median_values(history.select(*[F.col(src).alias(name) for name, src in FACTORS]), [name for name, _ in FACTORS])
     pairs = ", ".join(f"'{name}', `{name}`" for name, _ in FACTORS)
     return wide.selectExpr(f"stack({len(FACTORS)}, {pairs}) as (factor, median)")
 

@@ -1,10 +1,10 @@
 """Running per-upload flight, carrier and destination counts over a stream of upload lines.
 
-Distinct counts are not incremental, so the state keeps, per upload, the set of
-carriers and the set of destinations seen so far (bounded by carriers and airports,
-not by lines) next to a plain row count. Partial aggregation runs before the shuffle,
-so an upload holding most lines still sends one small record per task. Every batch
-rewrites the complete, small result table, which makes a replayed batch harmless.
+Distinct counts are not incremental, so the state holds one small row per upload and
+value seen, with how many lines have it, and no row grows with an upload. The summary
+counts those rows. Partial aggregation runs before the shuffle, so an upload holding
+most lines still sends few records per task. Every batch rewrites the complete, small
+result table, which makes a replayed batch harmless.
 """
 
 from __future__ import annotations
@@ -14,19 +14,24 @@ from pyspark.sql import functions as F
 
 from ..sources.uploads import as_text_table, resolve_aliases
 
+LINE, CARRIER, DESTINATION = "line", "carrier", "destination"
+
 
 def running_counts(lines: DataFrame) -> DataFrame:
-    """Streaming aggregate: upload_id, flights and the carrier and destination sets."""
+    """Streaming aggregate: lines per upload_id, kind and value; the kind ``line`` has no value."""
     r = resolve_aliases(as_text_table(lines))
-    return r.groupBy(F.col("UPLOAD_ID").alias("upload_id")).agg(
-        F.count(F.lit(1)).alias("flights"),
-        F.collect_set("carrier").alias("carrier_set"),
-        F.collect_set("destination").alias("destination_set"))
+    seen = [F.struct(F.lit(kind).alias("kind"), value.alias("value")) for kind, value in (
+        (LINE, F.lit(None).cast("string")), (CARRIER, F.col("carrier")), (DESTINATION, F.col("destination")))]
+    return (r.select(F.col("UPLOAD_ID").alias("upload_id"), F.inline(F.array(*seen)))
+            .filter((F.col("kind") == LINE) | F.col("value").isNotNull())
+            .groupBy("upload_id", "kind", "value").agg(F.count("*").alias("lines")))
 
 
 def summary_of(counts: DataFrame) -> DataFrame:
-    return counts.select("upload_id", "flights", F.size("carrier_set").cast("long").alias("carriers"),
-                         F.size("destination_set").cast("long").alias("destinations"))
+    return counts.groupBy("upload_id").agg(
+        F.sum(F.when(F.col("kind") == LINE, F.col("lines"))).alias("flights"),
+        F.count_if(F.col("kind") == CARRIER).alias("carriers"),
+        F.count_if(F.col("kind") == DESTINATION).alias("destinations"))
 
 
 def start_counts(lines: DataFrame, location: str, available_now: bool = True):
