@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators import features, flights
-from ..session import result_folder
+from ..operators import audits, features, flights
+from ..session import result_folder, run_folder
 from ..sources.ontime import FLIGHT_COLUMNS, clean_ontime, cleaned_ontime
 from ..sources.sinks import write_parquet
 from ..sources.tables import read_table
@@ -97,3 +97,20 @@ def delay_chains(spark: SparkSession, folder: str) -> DataFrame:
     """Where each aircraft's late departures of a day began."""
     return flights.delay_chains(load_flights(
         spark, folder, ["record_id", "tail_number", "fl_date", "crs_dep_time", "dep_delay", "arr_delay", "cancelled"]))
+
+
+def turnaround_buffer_savings(spark: SparkSession, folder: str) -> DataFrame:
+    """What longer turnarounds would have saved each airline, to choose schedule buffers."""
+    return flights.turnaround_buffer_savings(load_flights(
+        spark, folder, ["record_id", "airline", "tail_number", "fl_date", "crs_dep_time", "arr_delay", "late_aircraft_delay", "cancelled"]))
+
+
+def audit_ontime_records(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """How many records of each month contradict themselves, by rule, before models are trained on them.
+
+    Every record's rules are written once; the failing records, with the rules they break, lie in ``failed=true``.
+    """
+    checked = audits.checked_records(load_flights(spark, folder, audits.AUDIT_COLUMNS))
+    path = out or run_folder(spark, "ontime_audit")
+    write_parquet(checked, path, ["failed"])
+    return audits.rule_counts(spark.read.schema(checked.schema).parquet(path))
