@@ -1,8 +1,9 @@
 """Group documents whose word n-grams mostly agree (Jaccard similarity), by vertical partitioning.
 
-All n-grams have one global order, that of their hashes. Cut into one more fragment than two similar
-sets can have differences, the sets agree on a whole fragment, so documents that share no fragment are
-never compared. The others are compared in blocks: the order is cut into fragments again, each gives the
+All n-grams have one global order, that of their hashes. Cut into more fragments than two similar
+sets can have differences, the sets agree on whole fragments, so documents that share no fragment are
+never compared. They agree on several, so each set leaves out its most common ones: those of passages that
+many otherwise different texts hold. The others are compared in blocks: the order is cut into fragments again, each gives the
 partial overlaps of all pairs of a block at once, and their sum decides.
 """
 
@@ -12,7 +13,7 @@ from math import log
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from flightops.llm.links import components
@@ -23,6 +24,8 @@ from flightops.session import shared_folder, table_path
 NGRAM_WORDS = 5
 SIMILARITY = 80
 SPARE_FRAGMENTS = 3
+# More fragments in proportion to the possible differences, so that common ones can be left out.
+SPARE_SHARE = 0.5
 SMALL_SET = 64
 BLOCK_SETS = 512
 FRAGMENT_NGRAMS = 4096
@@ -49,7 +52,15 @@ def ngram_sets(table: pa.Table, ngram: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def fragment_keys(hashes: np.ndarray, offsets: np.ndarray, similarity: int) -> tuple[np.ndarray, np.ndarray]:
-    """Keys of all whole fragments of each set, and the set of each key.
+    """Keys of all whole fragments of each set, and the set of each key."""
+    return keys_by_kind(hashes, offsets, similarity)[:2]
+
+
+def keys_by_kind(hashes: np.ndarray, offsets: np.ndarray, similarity: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Keys of all whole fragments of each set; each key's set and kind; by kind and set how many keys it can do without.
+
+    Two similar sets that fill ``f`` fragments and may have ``d`` differences agree on ``f - d`` filled ones or
+    more. So without the ``f - d - 1`` that come first in any order common to all sets, both still have one in common.
 
     Sets of similar size use the same number of fragments: that of their own size class and of the next
     smaller one. Sizes within ``similarity`` percent of each other are in the same or neighbouring classes.
@@ -63,13 +74,13 @@ def fragment_keys(hashes: np.ndarray, offsets: np.ndarray, similarity: int) -> t
     sizes = np.diff(offsets)
     share = similarity / 100
     own = np.floor(np.log(np.maximum(sizes, 1)) / -log(share) + 1e-9).astype(np.int64)
-    keys, rows = [], []
-    for size_class in (own, own - 1):
+    keys, rows, kinds, spare = [], [], [], np.zeros((3, len(sizes)), np.int64)
+    for turn, size_class in enumerate((own, own - 1)):
         used = (sizes > 0) & (size_class >= 0)
         # Of sets with a and b members and similarity s, at most (a + b) (1 - s) / (1 + s) are in one only.
         largest = share ** -(size_class + 1.0)
         apart = np.floor(largest * (1 + 1 / share) * (1 - share) / (1 + share) + 1e-6).astype(np.int64)
-        count = np.repeat(np.where(used, np.where(apart > 0, apart + 1 + SPARE_FRAGMENTS, 1), 0), sizes)
+        count = np.repeat(np.where(used, np.where(apart > 0, apart + (SPARE_SHARE * apart).astype(np.int64) + 1 + SPARE_FRAGMENTS, 1), 0), sizes)
         kind = np.repeat(size_class, sizes)
         row = np.repeat(np.arange(len(sizes)), sizes)
         member, value, count, kind, row = (x[count > 0] for x in (hashes, hashes, count, kind, row))
@@ -79,13 +90,17 @@ def fragment_keys(hashes: np.ndarray, offsets: np.ndarray, similarity: int) -> t
             label = mixed((kind[starts].astype(np.uint64) << np.uint64(32)) + fragment[starts].astype(np.uint64))
             keys.append(mixed(np.add.reduceat(mixed(value), starts) + label))
             rows.append(row[starts])
+            kinds.append(np.full(len(starts), turn))
             filled = np.bincount(row[starts], minlength=len(sizes))
+            spare[turn] = np.where(used, np.maximum(filled - apart - 1, 0), 0)
             first = np.where(used & (filled <= apart) & (sizes <= SMALL_SET), sizes + similarity * -sizes // 100 + 1, 0)
             early = np.flatnonzero(np.arange(len(hashes)) - np.repeat(offsets[:-1], sizes) < np.repeat(first, sizes))
             owner = np.repeat(np.arange(len(sizes)), sizes)[early]
             keys.append(mixed(mixed(hashes[early]) + (size_class[owner].astype(np.uint64) << np.uint64(32)) + ONE_MEMBER))
             rows.append(owner)
-    return np.concatenate([np.array([], np.uint64), *keys]), np.concatenate([np.array([], np.int64), *rows])
+            kinds.append(np.full(len(owner), 2))
+    none = np.array([], np.int64)
+    return np.concatenate([none.view(np.uint64), *keys]), np.concatenate([none, *rows]), np.concatenate([none, *kinds]), spare
 
 
 def linked(sets: list[np.ndarray], similarity: int, blocks: np.ndarray | None = None) -> list[tuple[int, int]]:
@@ -129,38 +144,51 @@ def near_duplicate_groups(docs: DataFrame, ngram: int = NGRAM_WORDS, similarity:
     parts = shards.parts
 
     def keys(table: pa.Table) -> tuple[np.ndarray]:
-        return (fragment_keys(*ngram_sets(table, ngram), similarity)[0],)
+        return fragment_keys(*ngram_sets(table, ngram), similarity)[:1]
 
     def candidates(table: pa.Table, answers: pa.Table) -> pa.Table:
         hashes, offsets = ngram_sets(table, ngram)
-        found, rows = fragment_keys(hashes, offsets, similarity)
+        found, rows, kinds, spare = keys_by_kind(hashes, offsets, similarity)
         shared = is_shared(found, answers, parts)
-        order = np.argsort(rows[shared], kind="stable")
-        found, ends = found[shared][order], np.searchsorted(rows[shared][order], np.arange(len(table) + 1))
+        place = 3 * rows[shared] + kinds[shared]
+        order = np.argsort(place, kind="stable")
+        found, cuts = found[shared][order].view(np.int64), np.searchsorted(place[order], np.arange(3 * len(table) + 1))
+        ends = cuts[::3]
         whole = np.append(np.uint64(0), np.cumsum(mixed(hashes)))[offsets]
         held = [a < b for a, b in zip(ends, ends[1:])]
         return pa.table({
             "doc_id": table["doc_id"], "n_shingles": np.diff(offsets).astype(np.int64), "set_hash": np.diff(whole).view(np.int64),
-            "keys": pa.array([found[a:b].view(np.int64) if h else None for a, b, h in zip(ends, ends[1:], held)], pa.list_(pa.int64())),
+            "keys": pa.array([[found[a:b] for a, b in zip(cuts[3 * i:], cuts[3 * i + 1:3 * i + 4])] if h else None for i, h in enumerate(held)],
+                             pa.list_(pa.list_(pa.int64()))),
+            "spare": pa.array([s if h else None for s, h in zip(spare.T, held)], pa.list_(pa.int64())),
             "shingles": pa.array([hashes[a:b].tobytes() if h else None for a, b, h in zip(offsets, offsets[1:], held)], pa.binary())})
 
     documents = shards.use(shards.answer(shards.ask(keys)), candidates,
-                           "doc_id long, n_shingles long, set_hash long, keys array<long>, shingles binary").checkpoint()
+                           "doc_id long, n_shingles long, set_hash long, keys array<array<long>>, spare array<long>, shingles binary").checkpoint()
     same = ["n_shingles", "set_hash"]
     sets = documents.where("keys is not null").groupBy(same).agg(
-        F.min("doc_id").alias("node"), F.first("keys").alias("keys"), F.first("shingles").alias("shingles"))
+        F.min("doc_id").alias("node"), *[F.first(c).alias(c) for c in ("keys", "spare", "shingles")])
     links = components(similar_sets(sets, similarity))
     groups = sets.join(links, "node", "left").select(*same, F.coalesce("component", "node").alias("component_id"))
     return (documents.select("doc_id", *same).join(groups, same, "left")
             .select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")))
 
 
+def telling_keys(sets: DataFrame) -> DataFrame:
+    """``node`` and ``key`` without the most common keys of each set: of each kind of keys, as many as are ``spare``."""
+    held = (sets.select("node", "spare", F.posexplode("keys").alias("kind", "own"))
+            .select("node", "kind", F.col("spare")[F.col("kind")].alias("spare"), F.explode("own").alias("key")))
+    common = held.groupBy("key").agg(F.count("*").alias("n")).where("n > 1")
+    place = F.row_number().over(Window.partitionBy("node", "kind").orderBy(F.desc("n"), "key"))
+    return held.join(common, "key").withColumn("place", place).where("place > spare").select("node", "key")
+
+
 def similar_sets(sets: DataFrame, similarity: int) -> DataFrame:
-    """Links (``a``, ``b``) that connect all similar ``sets`` (``node``, ``keys``, ``shingles``) sharing a key.
+    """Links (``a``, ``b``) that connect all similar ``sets`` (``node``, ``keys``, ``spare``, ``shingles``) sharing a key.
 
-    What shared keys connect is compared in blocks of bounded size, each pair of blocks in its own group.
+    What the keys connect, without each set's most common ones, is compared in blocks of bounded size, each pair of blocks in its own group.
     """
-    held = sets.select("node", F.explode("keys").alias("key"))
+    held = telling_keys(sets).checkpoint()
     first = held.groupBy("key").agg(F.min("node").alias("b"), F.count("*").alias("n")).where("n > 1")
     near = components(held.join(first, "key").select(F.col("node").alias("a"), "b")).checkpoint()
     blocks = near.groupBy("component").agg(F.ceil(F.count("*") / BLOCK_SETS).cast("int").alias("blocks"))

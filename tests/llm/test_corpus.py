@@ -8,6 +8,7 @@ import re
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
@@ -92,6 +93,21 @@ def test_near_duplicate_groups(docs, monkeypatch, ngram, similarity, block):
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in found} == {i: (len(sets[i]), group[i]) for i in sets}
 
 
+def test_a_common_passage_alone_makes_no_candidates(spark):
+    # Texts made up for the test: unrelated ones that hold the same passage, and one copy with a changed word.
+    chance = np.random.default_rng(5)
+    texts = [chance.integers(0, 10**9, 400).astype(str).tolist() for _ in range(40)]
+    texts = [" ".join(own + ["passage", *map(str, range(50))]) for own in texts]
+    texts.append(texts[7].replace("passage", "changed"))
+    hashes, offsets = near_duplicates.ngram_sets(pa.table({"text": texts}), 5)
+    keys, rows, kinds, spare = near_duplicates.keys_by_kind(hashes, offsets, 80)
+    sets = [(i, [keys[(rows == i) & (kinds == kind)].view(np.int64).tolist() for kind in range(3)], spare[:, i].tolist())
+            for i in range(len(texts))]
+    found = near_duplicates.telling_keys(spark.createDataFrame(sets, "node long, keys array<array<long>>, spare array<long>"))
+    together = {tuple(sorted(r.nodes)) for r in found.groupBy("key").agg(F.collect_set("node").alias("nodes")).collect()}
+    assert {nodes for nodes in together if len(nodes) > 1} == {(7, 40)}
+
+
 @pytest.mark.parametrize("similarity,common,apart", [(80, 4, (1, 0)), (80, 16, (2, 2)), (90, 9, (1, 0)), (90, 18, (1, 1))])
 def test_similar_sets_share_a_key(similarity, common, apart):
     count, own = 100_000, common + apart[0]
