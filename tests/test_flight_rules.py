@@ -90,6 +90,24 @@ def test_rewritten_run_leaves_no_old_rows(spark, scratch):
         assert rows(spark.read.schema(schema).parquet(f"{scratch}/{name}").select("run_stamp", "airline_key")) == kept
 
 
+def test_all_runs_are_written_at_once(spark, scratch):
+    rest = {c: F.lit(None).cast("double") for c in SUMMARY_COLUMNS[7:]}
+
+    def jobs(runs):
+        summary = spark.range(runs).select(
+            F.format_string("r%d", "id").alias("run_stamp"), F.lit("AA").alias("airline_key"), F.lit("X-Y").alias("route_key"),
+            F.lit(dt.date(2025, 1, 5)).alias("date_std"), F.lit(1.0).alias("predicted_delay"), F.lit(True).alias("risk"),
+            F.lit("").alias("message"), *[c.alias(n) for n, c in rest.items()])
+        spark.sparkContext.setJobGroup(f"export {runs}", "")
+        try:
+            assert export_runs(spark, summary, f"{scratch}/{runs}").count() == runs
+        finally:
+            spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+        return len(spark.sparkContext.statusTracker().getJobIdsForGroup(f"export {runs}"))
+
+    assert jobs(12) < jobs(2) + 10
+
+
 def test_csv_keeps_text_exactly(spark, scratch):
     df = spark.createDataFrame([(" N1 ",), ("",), (None,), ('a,"b"\nc',)], "t string")
     write_csv(df, f"{scratch}/t")
