@@ -18,12 +18,9 @@ from flightops.llm.near_duplicates import near_duplicate_groups
 from flightops.llm.packing import pack_documents
 from flightops.llm.passages import without_repeats
 from flightops.llm.toxicity import FLAGGED, fit_toxicity, toxicity
-from flightops.operators.joins import join_null_safe
+from flightops.operators.joins import join_null_safe, small
 from flightops.session import shared_folder, table_path
 
-# At most 8 MB of document ids are sent to every executor; more are joined by a shuffle.
-BROADCAST_IDS = 1_000_000
-
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that the toxicity model, fitted on the labelled ones, finds toxic."""
@@ -32,11 +29,6 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     return docs.where(toxicity("text", model) < FLAGGED)
 
 
-def small(ids: DataFrame) -> DataFrame:
-    """Broadcast ``ids`` if they are few, so that the texts they are joined with stay where they are."""
-    return F.broadcast(ids) if ids.count() <= BROADCAST_IDS else ids
-
-
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep the document with the smallest id of each group of near duplicates; repeated rows go too."""
     groups = near_duplicate_groups(docs.select("doc_id", "text")).groupBy("doc_id").agg(

@@ -9,6 +9,7 @@ partial overlaps of all pairs of a block at once, and their sum decides.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from math import log
 
 import numpy as np
@@ -19,6 +20,7 @@ from pyspark.sql import functions as F
 from flightops.llm.links import components
 from flightops.llm.shards import Shards, is_shared, run_starts
 from flightops.llm.texts import Words, mixed, text_bytes
+from flightops.operators.joins import small
 from flightops.session import shared_folder, table_path
 
 NGRAM_WORDS = 5
@@ -29,6 +31,9 @@ SPARE_SHARE = 0.5
 SMALL_SET = 64
 BLOCK_SETS = 512
 FRAGMENT_NGRAMS = 4096
+TEXTS_AT_ONCE = 1024
+# Documents that agree in these have the same n-grams.
+SAME_SET = ["n_shingles", "set_hash"]
 # Sets the keys of single n-grams apart from those of fragments.
 ONE_MEMBER = np.uint64(2**32 - 1)
 
@@ -51,6 +56,11 @@ def ngram_sets(table: pa.Table, ngram: int) -> tuple[np.ndarray, np.ndarray]:
     return hashes[new], np.searchsorted(row[new], np.arange(len(table) + 1))
 
 
+def set_hashes(hashes: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """One hash for each set of n-grams."""
+    return np.diff(np.append(np.uint64(0), np.cumsum(mixed(hashes)))[offsets]).view(np.int64)
+
+
 def fragment_keys(hashes: np.ndarray, offsets: np.ndarray, similarity: int) -> tuple[np.ndarray, np.ndarray]:
     """Keys of all whole fragments of each set, and the set of each key."""
     return keys_by_kind(hashes, offsets, similarity)[:2]
@@ -154,23 +164,21 @@ def near_duplicate_groups(docs: DataFrame, ngram: int = NGRAM_WORDS, similarity:
         order = np.argsort(place, kind="stable")
         found, cuts = found[shared][order].view(np.int64), np.searchsorted(place[order], np.arange(3 * len(table) + 1))
         ends = cuts[::3]
-        whole = np.append(np.uint64(0), np.cumsum(mixed(hashes)))[offsets]
         held = [a < b for a, b in zip(ends, ends[1:])]
         return pa.table({
-            "doc_id": table["doc_id"], "n_shingles": np.diff(offsets).astype(np.int64), "set_hash": np.diff(whole).view(np.int64),
+            "doc_id": table["doc_id"], "n_shingles": np.diff(offsets).astype(np.int64), "set_hash": set_hashes(hashes, offsets),
             "keys": pa.array([[found[a:b] for a, b in zip(cuts[3 * i:], cuts[3 * i + 1:3 * i + 4])] if h else None for i, h in enumerate(held)],
                              pa.list_(pa.list_(pa.int64()))),
-            "spare": pa.array([s if h else None for s, h in zip(spare.T, held)], pa.list_(pa.int64())),
-            "shingles": pa.array([hashes[a:b].tobytes() if h else None for a, b, h in zip(offsets, offsets[1:], held)], pa.binary())})
+            "spare": pa.array([s if h else None for s, h in zip(spare.T, held)], pa.list_(pa.int64()))})
 
     documents = shards.use(shards.answer(shards.ask(keys)), candidates,
-                           "doc_id long, n_shingles long, set_hash long, keys array<array<long>>, spare array<long>, shingles binary").checkpoint()
-    same = ["n_shingles", "set_hash"]
-    sets = documents.where("keys is not null").groupBy(same).agg(
-        F.min("doc_id").alias("node"), *[F.first(c).alias(c) for c in ("keys", "spare", "shingles")])
-    links = components(similar_sets(sets, similarity))
-    groups = sets.join(links, "node", "left").select(*same, F.coalesce("component", "node").alias("component_id"))
-    return (documents.select("doc_id", *same).join(groups, same, "left")
+                           "doc_id long, n_shingles long, set_hash long, keys array<array<long>>, spare array<long>").checkpoint()
+    sets = documents.where("keys is not null").groupBy(SAME_SET).agg(
+        F.min("doc_id").alias("node"), F.first(F.struct("keys", "spare")).alias("held")).select(*SAME_SET, "node", "held.*")
+    near = neighbourhoods(sets)
+    links = components(similar_sets(near, members(docs, sets, near, ngram), similarity))
+    groups = sets.join(links, "node", "left").select(*SAME_SET, F.coalesce("component", "node").alias("component_id"))
+    return (documents.select("doc_id", *SAME_SET).join(groups, SAME_SET, "left")
             .select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")))
 
 
@@ -178,19 +186,45 @@ def telling_keys(sets: DataFrame) -> DataFrame:
     """``node`` and ``key`` without the most common keys of each set: of each kind of keys, as many as are ``spare``."""
     held = (sets.select("node", "spare", F.posexplode("keys").alias("kind", "own"))
             .select("node", "kind", F.col("spare")[F.col("kind")].alias("spare"), F.explode("own").alias("key")))
-    common = held.groupBy("key").agg(F.count("*").alias("n")).where("n > 1")
+    # Counting nodes needs the same columns as the join below, so that Spark shuffles the sets once for both.
+    common = held.groupBy("key").agg(F.count("node").alias("n")).where("n > 1")
     place = F.row_number().over(Window.partitionBy("node", "kind").orderBy(F.desc("n"), "key"))
     return held.join(common, "key").withColumn("place", place).where("place > spare").select("node", "key")
 
 
-def similar_sets(sets: DataFrame, similarity: int) -> DataFrame:
-    """Links (``a``, ``b``) that connect all similar ``sets`` (``node``, ``keys``, ``spare``, ``shingles``) sharing a key.
-
-    What the keys connect, without each set's most common ones, is compared in blocks of bounded size, each pair of blocks in its own group.
-    """
+def neighbourhoods(sets: DataFrame) -> DataFrame:
+    """``node`` and ``component`` of the ``sets`` that keys connect, without each set's most common ones."""
     held = telling_keys(sets).checkpoint()
     first = held.groupBy("key").agg(F.min("node").alias("b"), F.count("*").alias("n")).where("n > 1")
-    near = components(held.join(first, "key").select(F.col("node").alias("a"), "b")).checkpoint()
+    return components(held.join(first, "key").select(F.col("node").alias("a"), "b")).checkpoint()
+
+
+def members(docs: DataFrame, sets: DataFrame, near: DataFrame, ngram: int) -> DataFrame:
+    """``node`` and ``shingles``, the n-gram hashes, of the ``sets`` in ``near``.
+
+    Most sets have no neighbours, so the hashes are not kept for all but made again from the texts of these.
+    """
+    def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for low in range(0, len(batch), TEXTS_AT_ONCE):
+                table = pa.Table.from_batches([batch.slice(low, TEXTS_AT_ONCE)])
+                hashes, offsets = ngram_sets(table, ngram)
+                yield from pa.table({
+                    "node": table["node"], "n_shingles": np.diff(offsets).astype(np.int64), "set_hash": set_hashes(hashes, offsets),
+                    "shingles": pa.array([hashes[a:b].tobytes() for a, b in zip(offsets, offsets[1:])], pa.binary())}).to_batches()
+
+    texts = docs.select(docs["doc_id"].cast("long").alias("node"), "text").join(small(near.select("node")), "node", "left_semi")
+    found = texts.mapInArrow(hashed, "node long, n_shingles long, set_hash long, shingles binary")
+    # An id may come with several texts; each set is named by one of its ids.
+    own = ["node", *SAME_SET]
+    return found.join(sets.join(near, "node", "left_semi").select(own), own, "left_semi").dropDuplicates(own).select("node", "shingles")
+
+
+def similar_sets(near: DataFrame, sets: DataFrame, similarity: int) -> DataFrame:
+    """Links (``a``, ``b``) that connect all similar ``sets`` (``node``, ``shingles``) of the same component in ``near``.
+
+    A component is compared in blocks of bounded size, each pair of blocks in its own group.
+    """
     blocks = near.groupBy("component").agg(F.ceil(F.count("*") / BLOCK_SETS).cast("int").alias("blocks"))
     own = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
     pairs = F.transform(F.sequence(F.lit(0), F.col("blocks") - 1), lambda other: F.struct(

@@ -108,6 +108,21 @@ def test_a_common_passage_alone_makes_no_candidates(spark):
     assert {nodes for nodes in together if len(nodes) > 1} == {(7, 40)}
 
 
+def test_ngrams_are_kept_for_neighbours_only(spark):
+    # Texts made up for the test: unrelated ones, a near copy of one, and an id that comes with two texts.
+    chance = np.random.default_rng(6)
+    texts = [" ".join(chance.integers(0, 10**9, 60).astype(str)) for _ in range(9)]
+    rows = [*enumerate(texts), (20, texts[4] + " more"), (20, texts[4] + " more"), (4, texts[5])]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    hashes, offsets = near_duplicates.ngram_sets(pa.table({"text": [t for _, t in rows]}), 5)
+    hashed = near_duplicates.set_hashes(hashes, offsets)
+    sets = [(i, int(b - a), int(h)) for (i, _), a, b, h in zip(rows[:10], offsets, offsets[1:], hashed)]
+    near = spark.createDataFrame([(4, 4), (20, 4)], "node long, component long")
+    found = near_duplicates.members(docs, spark.createDataFrame(sets, "node long, n_shingles long, set_hash long"), near, 5).collect()
+    assert sorted((r.node, bytes(r.shingles)) for r in found) == [
+        (i, hashes[offsets[at]:offsets[at + 1]].tobytes()) for i, at in ((4, 4), (20, 9))]
+
+
 @pytest.mark.parametrize("similarity,common,apart", [(80, 4, (1, 0)), (80, 16, (2, 2)), (90, 9, (1, 0)), (90, 18, (1, 1))])
 def test_similar_sets_share_a_key(similarity, common, apart):
     count, own = 100_000, common + apart[0]
