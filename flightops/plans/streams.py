@@ -50,5 +50,5 @@ def stream_ontime_upserts(spark: SparkSession, folder: str, max_files_per_trigge
     source = stream_table(spark, folder, "flight_legs", max_files_per_trigger)
     loc = location or stream_location(spark, "ontime_upserts", folder)
     upserts.start_upserts(source, loc, compact_every).awaitTermination()
-    stored = upserts.current_table(spark, f"{loc}/table", upserts.stored_schema_of(source))
-    return upserts.accepted_flights(stored).select(*UPSERT_COLUMNS)
+    stored = upserts.current_table(spark, f"{loc}/table", upserts.stored_schema_of(source), [*UPSERT_COLUMNS, "reject_reason"])
+    return stored.filter("reject_reason is null").select(*UPSERT_COLUMNS)

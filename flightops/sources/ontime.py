@@ -47,11 +47,12 @@ CODE_COLUMNS = ("airline", "operating_airline", "origin", "dest", "origin_state"
 def latest_deliveries(raw: DataFrame, key: str = "RECORD_ID", version: str = "LOADED_AT") -> DataFrame:
     """One row per key: the delivery with the greatest version; exact copies count once.
 
-    An aggregate keyed by record id with ``max_by``: partial aggregation drops repeats
+    An aggregate keyed by record id with ``max_by``. Rows with text are aggregated in sorted order, so they are
+    dealt out by key first and sorted once, in parts that fit in memory; few repeat, so little could be dropped
     before the shuffle. Every column of ``raw`` is carried along, so select first.
     """
     cols = raw.columns
-    return (raw.groupBy(key)
+    return (raw.repartition(key).groupBy(key)
             .agg(F.max_by(F.struct(*[F.col(c) for c in cols]), F.col(version)).alias("_latest"))
             .select("_latest.*"))
 

@@ -55,13 +55,18 @@ def stored_folders(spark: SparkSession, root: str, before: int | None = None) ->
     return ([copies[newest]] if copies else []) + [deltas[b] for b in sorted(deltas)]
 
 
-def current_table(spark: SparkSession, root: str, schema, before: int | None = None) -> DataFrame:
-    """The stored table: the latest delivery of every record (``STORED_COLUMNS``)."""
-    folders = stored_folders(spark, root, before)
+def current_table(spark: SparkSession, root: str, schema, columns: list[str] = STORED_COLUMNS) -> DataFrame:
+    """``columns`` of the stored table: the latest delivery of every record.
+
+    A full copy or a delta holds each record once, so one alone is read as it is.
+    """
+    folders = stored_folders(spark, root)
     if not folders:
-        return spark.createDataFrame([], schema)
+        return spark.createDataFrame([], schema).select(*columns)
     rows = spark.read.schema(schema).parquet(*folders)
-    return latest_deliveries(rows, "record_id", "loaded_at").select(*STORED_COLUMNS)
+    if len(folders) > 1:
+        rows = latest_deliveries(rows.select(*{*columns, "record_id", "loaded_at"}), "record_id", "loaded_at")
+    return rows.select(*columns)
 
 
 def merge_batch(deliveries: DataFrame, root: str, batch_id: int, compact_every: int = COMPACT_EVERY) -> None:
@@ -72,8 +77,8 @@ def merge_batch(deliveries: DataFrame, root: str, batch_id: int, compact_every:
     turn, rest = divmod(batch_id + 1, compact_every)
     if rest == 0:
         # A replayed batch may find its own copy in the slot that it is about to overwrite.
-        whole = current_table(spark, root, new.schema, before=batch_id)
-        whole = whole.unionByName(spark.read.schema(new.schema).parquet(f"{root}/deltas/batch={batch_id}"))
+        folders = [*stored_folders(spark, root, before=batch_id), f"{root}/deltas/batch={batch_id}"]
+        whole = spark.read.schema(new.schema).parquet(*folders)
         (latest_deliveries(whole, "record_id", "loaded_at").withColumn("upto", F.lit(batch_id))
          .write.mode("overwrite").partitionBy("upto").parquet(f"{root}/copy-{turn % 2}"))
 

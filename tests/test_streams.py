@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from flightops.plans import flights, reports, streams, uploads
+from flightops.sources.ontime import latest_deliveries
 from flightops.sources.tables import read_table
 from flightops.streaming import upserts
 
@@ -68,6 +69,22 @@ def test_replayed_batch_changes_nothing(spark, odd_folder, tmp_path):
     same_rows(upserts.accepted_flights(stored), expected)
 
 
+def plan_of(df):
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_deliveries_are_shuffled_and_sorted_once(spark, small_folder, tmp_path):
+    raw = read_table(spark, small_folder, "flight_legs")
+    plan = plan_of(latest_deliveries(raw))
+    assert plan.count("Exchange") == 1 and plan.count("Sort [") == 1
+    root = str(tmp_path / "table")
+    upserts.merge_batch(raw, root, 0)
+    assert "Exchange" not in plan_of(upserts.current_table(spark, root, upserts.stored_schema_of(raw)))
+    upserts.merge_batch(raw, root, 1)
+    few = upserts.current_table(spark, root, upserts.stored_schema_of(raw), ["record_id", "dest"])
+    assert few.columns == ["record_id", "dest"] and "tail_number" not in plan_of(few)
+
+
 def test_small_batch_writes_only_its_rows(spark, small_folder, tmp_path):
     raw = read_table(spark, small_folder, "flight_legs")
     root = str(tmp_path / "table")
