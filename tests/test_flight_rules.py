@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from flightops.functions.bands import cause_band
+from flightops.functions.text import trim_cell
 from flightops.operators import dashboard, flights, operations, series
 from flightops.plans import flights as flight_jobs
 from flightops.plans.forecasts import SUMMARY_COLUMNS, export_runs
@@ -24,6 +25,13 @@ def test_cause_bands_at_their_edges(spark):
     assert [r[0] for r in df.select(cause_band("x")).collect()] == ["LOW", "MEDIUM", "MEDIUM", "HIGH", "HIGH", None, None]
 
 
+def test_cells_are_trimmed_at_their_ends_only(spark):
+    # Made-up cells; the last ends in a line separator, which is not stripped, so neither is the space before it.
+    cells = {" \t a b\r\n": "a b", "\r\n": "", "": "", None: None, "a \u2028": "a \u2028"}
+    df = spark.createDataFrame([(c,) for c in cells], "c string")
+    assert {r[0]: r[1] for r in df.select("c", trim_cell("c")).collect()} == cells
+
+
 def test_chain_restarts_after_an_arrival_on_time(spark):
     day = dt.date(2025, 1, 1)
     legs = spark.createDataFrame(
