@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ..operators import operations, predictions
-from ..session import result_folder
+from ..session import result_folder, shared_folder
 from ..sources.sinks import read_csv, write_csv, write_json_lines
 from ..sources.tables import read_table
 
@@ -24,11 +24,15 @@ def join_risks(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def flight_report(spark: SparkSession, folder: str) -> DataFrame:
-    """One nested report per aircraft, exported as JSON lines."""
+    """One nested report per aircraft, exported as JSON lines.
+
+    A rerun replaces the export; reports returned earlier stay readable.
+    """
+    shared_folder(spark)
     report = predictions.flight_report(read_table(spark, folder, "cause_predictions"),
-                                       read_table(spark, folder, "cause_risks"))
-    path = write_json_lines(report, result_folder(spark, "flight_report", folder))
-    return spark.read.schema(report.schema).json(path)
+                                       read_table(spark, folder, "cause_risks")).checkpoint()
+    write_json_lines(report, result_folder(spark, "flight_report", folder))
+    return report
 
 
 def operations_advice(spark: SparkSession, folder: str) -> DataFrame:
