@@ -162,7 +162,8 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, count: int) -> Da
     packs = (asked.withColumn("block", F.pmod(F.xxhash64("vec_id"), F.lit(blocks)).cast("int")).groupBy("dim", "block")
              .agg(F.collect_list(F.struct("vec_id", "embedding")).alias("queries"))
              .withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(shards - 1).cast("int")))))
-    found = (graphs.join(packs, ["dim", "shard"]).groupBy("dim", "shard", "block").applyInArrow(search, "query_id long, vec_id long, score double")
+    # Every shard gets all queries, far more than Spark expects when it decides to broadcast them; so both sides are shuffled.
+    found = (graphs.join(packs.hint("shuffle_merge"), ["dim", "shard"]).groupBy("dim", "shard", "block").applyInArrow(search, "query_id long, vec_id long, score double")
              .groupBy("query_id", "vec_id").agg(F.max("score").alias("score")))
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return found.withColumn("rank", rank).where(F.col("rank") <= count).select("query_id", "rank", "vec_id", "score")

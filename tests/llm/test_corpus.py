@@ -219,6 +219,14 @@ def test_neighbours_match_full_search(spark):
     assert found[100] == [101, 102, 103, 104, 105]
 
 
+def test_queries_are_not_broadcast_to_the_shards(spark):
+    rng = np.random.default_rng(2)
+    vectors = spark.createDataFrame([(i, rng.normal(size=8).tolist()) for i in range(60)], "vec_id long, embedding array<float>")
+    found = nearest_neighbours(vectors, vectors.where("vec_id % 20 = 0"), 5)
+    assert len(found.collect()) == 15
+    assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
+
+
 def test_toxicity_on_unseen_texts(spark):
     rng = random.Random(8)
     names = ["".join(rng.choice("abcdefghijklmnop") for _ in range(rng.randint(3, 9))) for _ in range(400)]
