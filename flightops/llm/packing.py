@@ -21,6 +21,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from flightops.llm.texts import portions
 from flightops.session import table_path
 
 SEQUENCE_TOKENS = 1024
@@ -204,7 +205,7 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, length: int = SEQUENCE_
     """
     def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         stream = TokenStream(length, TaskContext.get().partitionId() << 32)
-        for batch in batches:
+        for batch in portions(batches):
             rows = []
             for document in tokenized(batch.column(0).to_pylist(), batch.column(1).to_pylist(), tokenizer_path, end_id):
                 rows += stream.add(*document)

@@ -5,6 +5,8 @@ A run's hash is the difference of two prefix sums of a polynomial, so any run co
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
+
 import numpy as np
 import pyarrow as pa
 
@@ -14,6 +16,14 @@ BYTE_VALUES = np.random.default_rng(7).integers(1, 1 << 63, 256, dtype=np.uint64
 WHITE = np.isin(np.arange(256), [0x20, *range(0x09, 0x0E)])
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[ord("A"):ord("Z") + 1] += 32
+TEXTS_AT_ONCE = 256
+
+
+def portions(batches: Iterable[pa.RecordBatch | pa.Array]) -> Iterator[pa.RecordBatch | pa.Array]:
+    """The batches' rows, a few hundred at a time: as Python objects, the texts of a whole batch take several times its size."""
+    for batch in batches:
+        for low in range(0, len(batch), TEXTS_AT_ONCE):
+            yield batch.slice(low, TEXTS_AT_ONCE)
 
 
 def text_bytes(column: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:

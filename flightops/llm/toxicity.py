@@ -18,6 +18,7 @@ import zstandard
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from flightops.llm.texts import portions
 from flightops.session import table_path
 
 # Fitting takes this many labelled texts, and from each at most so many evenly spread windows by its label.
@@ -145,7 +146,7 @@ def toxicity(text: Column | str, model: ToxicityModel) -> Column:
     """Score from 0 to 1 of the whole text, higher if more likely toxic; null counts as empty."""
     @F.arrow_udf("double")
     def scored(batch: pa.Array) -> pa.Array:
-        return pa.array(model.score(batch.to_pylist()), pa.float64())
+        return pa.array(np.concatenate([np.zeros(0), *[model.score(part.to_pylist()) for part in portions([batch])]]), pa.float64())
 
     return scored(text)
 

@@ -227,6 +227,17 @@ def test_queries_are_not_broadcast_to_the_shards(spark):
     assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
 
 
+def test_texts_are_scored_in_portions(spark):
+    class Counting:
+        """Scores each text by how many came with it."""
+
+        def score(self, texts):
+            return np.full(len(texts), float(len(texts)))
+
+    together = spark.range(1000, numPartitions=1).select(toxicity(F.col("id").cast("string"), Counting()).alias("n")).collect()
+    assert len(together) == 1000 and max(row.n for row in together) <= 256
+
+
 def test_toxicity_on_unseen_texts(spark):
     rng = random.Random(8)
     names = ["".join(rng.choice("abcdefghijklmnop") for _ in range(rng.randint(3, 9))) for _ in range(400)]
